@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerlens.operators import activity, cleaning, lifecycle, monetization
+from playerlens.operators import activity, cleaning, experiments, lifecycle, monetization, profiling, segmentation
 from playerlens.sources.tables import Tables
 
 
@@ -207,3 +207,81 @@ def approx_top_spenders(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.check_constraints(_t(spark, folder).entity_tables())
+
+
+# profiling ---------------------------------------------------------------------
+
+def column_types(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.column_types(spark, _t(spark, folder).entity_tables())
+
+
+def missing_report(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.missing_report(_t(spark, folder).entity_tables())
+
+
+def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return profiling.describe_numeric(t.play_sessions, t.wallet_events)
+
+
+def describe_by(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.describe_by(_t(spark, folder).wallet_events)
+
+
+def amount_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.amount_histogram(_t(spark, folder).wallet_events)
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_amount_quantiles(_t(spark, folder).wallet_events)
+
+
+def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_tables(spark, _t(spark, folder).entity_tables())
+
+
+# segmentation ------------------------------------------------------------------
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return segmentation.rfm_scores(t.players, t.play_sessions, t.wallet_events)
+
+
+def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return segmentation.rfm_kmeans_segments(t.players, t.play_sessions, t.wallet_events)
+
+
+# experiments -------------------------------------------------------------------
+
+def clean_ab_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_ab_assignments(_t(spark, folder).ab_assignments)
+
+
+def ab_srm(spark: SparkSession, folder: str) -> DataFrame:
+    return experiments.ab_srm(_t(spark, folder).ab_assignments)
+
+
+def ab_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return experiments.ab_uplift(t.ab_assignments, t.wallet_events)
+
+
+def ab_ttest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return experiments.ab_ttest(t.ab_assignments, t.wallet_events)
+
+
+def ab_bootstrap_ci(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return experiments.ab_bootstrap_ci(t.ab_assignments, t.wallet_events)
+
+
+def ab_guardrails(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return experiments.ab_guardrails(t.ab_assignments, t.play_sessions)
+
+
+def ab_segment_effects(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return experiments.ab_segment_effects(t.ab_assignments, t.players, t.wallet_events)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playerlens.operators import activity, cleaning, lifecycle, monetization
+from playerlens.operators import activity, cleaning, experiments, lifecycle, monetization, profiling, segmentation
 from playerlens.plans import jobs
 from tests.conftest import data_dir
 from tests.oracle import assert_same
@@ -48,6 +48,15 @@ CASES = [
     ("country_kpis", jobs.country_kpis, monetization.COUNTRY_KPIS_SQL),
     ("late_arrivals", jobs.late_arrivals, monetization.LATE_ARRIVALS_SQL),
     ("check_constraints", jobs.check_constraints, cleaning.CHECK_CONSTRAINTS_SQL),
+    ("missing_report", jobs.missing_report, profiling.MISSING_REPORT_SQL),
+    ("describe_numeric", jobs.describe_numeric, profiling.DESCRIBE_NUMERIC_SQL),
+    ("describe_by", jobs.describe_by, profiling.DESCRIBE_BY_SQL),
+    ("amount_histogram", jobs.amount_histogram, profiling.AMOUNT_HISTOGRAM_SQL),
+    ("rfm_scores", jobs.rfm_scores, segmentation.RFM_SCORES_SQL),
+    ("clean_ab_assignments", jobs.clean_ab_assignments, cleaning.CLEAN_AB_ASSIGNMENTS_SQL),
+    ("ab_srm", jobs.ab_srm, experiments.AB_SRM_SQL),
+    ("ab_uplift", jobs.ab_uplift, experiments.AB_UPLIFT_SQL),
+    ("ab_segment_effects", jobs.ab_segment_effects, experiments.AB_SEGMENT_EFFECTS_SQL),
 ]
 
 
