@@ -10,7 +10,8 @@ unpartitioned window, so no task holds every player.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.operators.cleaning import canonical_players, event_rows, session_rows
@@ -102,6 +103,7 @@ def rfm_kmeans_segments(players: DataFrame, sessions: DataFrame, events: DataFra
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
     ])
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
     model = pipeline.fit(feats)
     centres = model.stages[-1].clusterCenters()
     order = sorted(range(len(centres)), key=lambda i: (float(centres[i][2]), i))

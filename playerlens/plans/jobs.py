@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playerlens.operators import activity, cleaning, experiments, lifecycle, monetization, profiling, segmentation
-from playerlens.sources.tables import Tables
+from playerlens.operators import prediction
+from playerlens.plans import tables as writers
+from playerlens.session import output_path
+from playerlens.sources import database, landing
+from playerlens.sources.tables import Tables, feed_path
+from playerlens.streaming import feeds
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -254,10 +259,6 @@ def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 # experiments -------------------------------------------------------------------
 
-def clean_ab_assignments(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_ab_assignments(_t(spark, folder).ab_assignments)
-
-
 def ab_srm(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.ab_srm(_t(spark, folder).ab_assignments)
 
@@ -285,3 +286,141 @@ def ab_guardrails(spark: SparkSession, folder: str) -> DataFrame:
 def ab_segment_effects(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return experiments.ab_segment_effects(t.ab_assignments, t.players, t.wallet_events)
+
+
+# prediction --------------------------------------------------------------------
+
+def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return prediction.churn_propensity(t.players, t.play_sessions, t.wallet_events)
+
+
+def ltv30_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return prediction.ltv30_prediction(t.players, t.play_sessions, t.wallet_events)
+
+
+# landed files ------------------------------------------------------------------
+
+def detect_delimiter(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.detect_delimiter(_t(spark, folder).landing_lines)
+
+
+def read_csv_table(spark: SparkSession, folder: str, entity: str = "sessions") -> DataFrame:
+    return landing.read_csv_table(_t(spark, folder).landing_lines, entity)
+
+
+def coerce_temporal(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.coerce_temporal(_t(spark, folder).landing_lines)
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every unparseable landed line with its reason and return the written table."""
+    out = out or output_path(spark, "quarantine_bad_lines", folder)
+    landing.quarantine_bad_lines(_t(spark, folder).landing_lines).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def load_dataset(spark: SparkSession, folder: str, out: str | None = None, overwrite: bool = True) -> DataFrame:
+    """Load the landed drops into typed tables under ``out`` (replacing an earlier load) and report."""
+    out = out or output_path(spark, "load_dataset", folder)
+    return landing.load_dataset(spark, _t(spark, folder).landing_lines, out, overwrite=overwrite)
+
+
+# written tables ----------------------------------------------------------------
+
+def clean_players(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return writers.write_clean_players(spark, _t(spark, folder).players,
+                                       out or output_path(spark, "clean_players", folder))
+
+
+def clean_play_sessions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return writers.write_clean_play_sessions(spark, t.play_sessions, t.players,
+                                             out or output_path(spark, "clean_play_sessions", folder))
+
+
+def dedupe_wallet_events(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return writers.write_dedupe_wallet_events(spark, _t(spark, folder).wallet_events,
+                                              out or output_path(spark, "dedupe_wallet_events", folder))
+
+
+def clean_ab_assignments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return writers.write_clean_ab_assignments(spark, _t(spark, folder).ab_assignments,
+                                              out or output_path(spark, "clean_ab_assignments", folder))
+
+
+def daily_kpi_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return writers.write_daily_kpi_table(spark, t.play_sessions, t.wallet_events,
+                                         out or output_path(spark, "daily_kpi_table", folder))
+
+
+def player_profile_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return writers.write_player_profile_table(spark, t.players, t.play_sessions, t.wallet_events,
+                                              out or output_path(spark, "player_profile_table", folder))
+
+
+def merge_wallet_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return writers.merge_wallet_events(spark, _t(spark, folder).wallet_events,
+                                       root or output_path(spark, "merge_wallet_events", folder))
+
+
+def incremental_daily_money(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return writers.incremental_daily_money(spark, _t(spark, folder).wallet_events,
+                                           root or output_path(spark, "incremental_daily_money", folder))
+
+
+# streams -----------------------------------------------------------------------
+
+def streaming_dau(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return feeds.streaming_dau(spark, feed_path(folder, "play_sessions"),
+                               root or output_path(spark, "streaming_dau", folder))
+
+
+def streaming_daily_money(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return feeds.streaming_daily_money(spark, feed_path(folder, "wallet_events"),
+                                       root or output_path(spark, "streaming_daily_money", folder))
+
+
+def streaming_event_dedup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return feeds.streaming_event_dedup(spark, feed_path(folder, "wallet_events"),
+                                       root or output_path(spark, "streaming_event_dedup", folder))
+
+
+def streaming_spend_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return feeds.streaming_spend_alerts(spark, feed_path(folder, "wallet_events"),
+                                        root or output_path(spark, "streaming_spend_alerts", folder))
+
+
+# relational database -----------------------------------------------------------
+
+DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
+
+
+def database_table_io(spark: SparkSession, folder: str, url: str | None = None,
+                      properties: dict[str, str] | None = None) -> DataFrame:
+    """Append the four entity tables to a database and read them back in parallel ranges.
+
+    Returns per table the rows written and read back. Without ``url`` the
+    target is an in-memory Derby database inside this Spark JVM, which only a
+    local-mode session can reach; pass a server URL on a cluster.
+    """
+    import uuid
+    from pyspark.sql import functions as F
+
+    if url is None:
+        url = f"jdbc:derby:memory:playerlens_{uuid.uuid4().hex[:12]};create=true"
+        properties = {"driver": DERBY_DRIVER, **(properties or {})}
+    props = {"preferTimestampNTZ": "true", **(properties or {})}
+    keys = {"players": "user_id", "play_sessions": "session_id", "wallet_events": "event_id",
+            "ab_assignments": "user_id"}
+    out = None
+    for name, df in _t(spark, folder).entity_tables().items():
+        database.write_database_table(df, url, name, properties=props)
+        back = database.read_database_table(spark, url, name, partition_column=keys[name], properties=props)
+        row = df.agg(F.count("*").alias("rows_written")).crossJoin(
+            back.agg(F.count("*").alias("rows_read"))).select(F.lit(name).alias("table_name"), "*")
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -45,14 +47,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables, streaming checkpoints and lineage cuts all live below it, so
-    they survive the loss of any executor. Raises when the setting is absent:
-    a machine-local fallback would not be visible to other executors.
+    they survive the loss of any executor. When the setting is absent a
+    local-mode session (one machine, as in tests) gets a fresh folder of its
+    own; on a cluster a machine-local folder would not be visible to other
+    executors, so there the absence is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for written tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for written tables")
+        root = tempfile.mkdtemp(prefix="playerlens-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

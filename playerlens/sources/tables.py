@@ -18,6 +18,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def feed_path(folder: str, name: str) -> str:
+    """Path pattern for reading table ``name`` as a stream.
+
+    A file stream source needs a folder or a pattern rather than one file, so
+    this is a pattern that matches exactly ``<name>.parquet`` - the table's
+    file, or its folder of part files.
+    """
+    return f"{folder.rstrip('/')}/{name}.parq[u]et"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``.
 
