@@ -88,9 +88,10 @@ def detect_delimiter(lines: DataFrame) -> DataFrame:
     best = scores.groupBy("file_name").agg(
         F.max(F.struct(F.col("score"), (-F.col("cand")).alias("neg"))).alias("best"))
     files = lines.select("file_name").distinct()
-    delim = F.element_at(F.array(*[F.lit(d) for d in DELIMITERS]), (-F.col("best.neg")).cast("int") + 1)
-    return (files.join(best, "file_name", "left")
-            .select("file_name", F.coalesce(delim, F.lit(",")).alias("delimiter")))
+    delim = F.when(F.col("best").isNull(), F.lit(DELIMITERS[0]))
+    for i, d in enumerate(DELIMITERS):
+        delim = delim.when(F.col("best.neg") == -i, F.lit(d))
+    return files.join(best, "file_name", "left").select("file_name", delim.alias("delimiter"))
 
 
 def _field_pattern(d: str) -> str:
