@@ -276,3 +276,86 @@ def load_dataset(spark: SparkSession, lines: DataFrame, out: str, overwrite: boo
     loadable.unpersist()
     report.unpersist()
     return spark.read.parquet(f"{out}/_load_report")
+
+
+# --- reference SQL --------------------------------------------------------------
+
+_SQL_DELIMS = [(0, "','"), (1, "';'"), (2, "chr(9)"), (3, "'|'")]
+_SQL_FIELD_PATTERNS = {",": '("(?:[^"]|"")*"|[^",]*),', ";": '("(?:[^"]|"")*"|[^";]*);',
+                       "\t": '("(?:[^"]|"")*"|[^"\t]*)\t', "|": '("(?:[^"]|"")*"|[^"|]*)\\|'}
+_SQL_TYPES = {"integer": "BIGINT", "money": "DECIMAL(12,2)", "date": "DATE", "timestamp": "TIMESTAMP"}
+
+
+def _sql_text(col: str = "line") -> str:
+    return (f"CASE WHEN line_no = 1 AND starts_with(regexp_replace({col}, '\\r+$', ''), chr(65279)) "
+            f"THEN substr(regexp_replace({col}, '\\r+$', ''), 2) ELSE regexp_replace({col}, '\\r+$', '') END")
+
+
+DETECT_DELIMITER_SQL = f"""
+WITH l AS (SELECT file_name, line_no, {_sql_text()} AS text FROM landing_lines WHERE line_no <= 4096),
+o AS (SELECT *, coalesce(sum(length(text) + 1) OVER (PARTITION BY file_name ORDER BY line_no
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off FROM l),
+k AS (SELECT file_name, regexp_replace(text, '"[^"]*("|$)', '', 'g') AS u FROM o
+      WHERE off < 4096 AND trim(text, ' ' || chr(9)) <> ''),
+c AS (SELECT file_name, d.i, d.ch, length(u) - length(replace(u, d.ch, '')) AS cnt
+      FROM k, (SELECT * FROM (VALUES {", ".join(f"({i}, {c})" for i, c in _SQL_DELIMS)}) v(i, ch)) d),
+f AS (SELECT file_name, i, ch, cnt, count(*) AS n FROM c WHERE cnt > 0 GROUP BY ALL),
+s AS (SELECT file_name, i, ch, max(n) AS score FROM f GROUP BY ALL),
+b AS (SELECT file_name, arg_max(ch, score * 10 - i) AS ch FROM s GROUP BY file_name)
+SELECT a.file_name, coalesce(b.ch, ',') AS delimiter
+FROM (SELECT DISTINCT file_name FROM landing_lines) a LEFT JOIN b USING (file_name)"""
+
+
+def _parsed_sql() -> str:
+    """DuckDB statement for every non-blank data line split into fields, with its failure reason."""
+    def by_delim(expr_for):
+        parts = " ".join(f"WHEN delimiter = {('chr(9)' if d == chr(9) else repr(d))} THEN {expr_for(d, p)}"
+                         for d, p in _SQL_FIELD_PATTERNS.items())
+        return f"CASE {parts} END"
+
+    fields = by_delim(lambda d, p: f"regexp_extract_all(clean || delimiter, '{p}', 1)")
+    whole = by_delim(lambda d, p: f"array_to_string(regexp_extract_all(clean || delimiter, '{p}', 0), '') "
+                                  f"= clean || delimiter")
+    checks = []
+    for entity, cols in ENTITY_COLUMNS.items():
+        conds = []
+        for i, (name, kind) in enumerate(cols, start=1):
+            if kind == "string":
+                continue
+            v = f"f[{i}]"
+            conds.append(f"({v} IS NULL OR (regexp_matches({v}, '{PATTERNS[kind]}') AND "
+                         f"TRY_CAST({v} AS {_SQL_TYPES[kind]}) IS NOT NULL))")
+        checks.append((entity, len(cols), " AND ".join(conds) or "TRUE"))
+    count_ok = " OR ".join(f"(entity = '{e}' AND len(f) = {n})" for e, n, _ in checks)
+    values_ok = "CASE " + " ".join(f"WHEN entity = '{e}' THEN {c}" for e, _, c in checks) + " END"
+    return f"""
+WITH d AS ({DETECT_DELIMITER_SQL}),
+l AS (SELECT x.file_name, x.line_no, x.line, regexp_extract(x.file_name, '([^/]+)\\.csv$', 1) AS entity,
+             d.delimiter, replace({_sql_text('x.line')}, chr(65533), '') AS clean
+      FROM landing_lines x JOIN d USING (file_name)),
+m AS (SELECT *, list_transform({fields}, lambda x: CASE WHEN starts_with(x, '"')
+                     THEN replace(substr(x, 2, length(x) - 2), '""', '"') WHEN x = '' THEN NULL ELSE x END) AS f,
+             {whole} AS whole
+      FROM l WHERE line_no > 1 AND trim(clean, ' ' || chr(9)) <> ''),
+r AS (SELECT *, CASE WHEN entity NOT IN ('users', 'sessions', 'events', 'ab_tests') THEN 'unknown_file'
+                     WHEN NOT whole OR NOT ({count_ok}) THEN 'field_count'
+                     WHEN NOT ({values_ok}) THEN 'bad_value' END AS reason FROM m)"""
+
+
+QUARANTINE_BAD_LINES_SQL = _parsed_sql() + """
+SELECT file_name, line_no, reason, line FROM r WHERE reason IS NOT NULL"""
+
+READ_CSV_TABLE_SQL = _parsed_sql() + """
+SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS session_id, CAST(f[2] AS BIGINT) AS user_id,
+       CAST(f[3] AS TIMESTAMP) AS session_start, CAST(f[4] AS TIMESTAMP) AS session_end, f[5] AS game_played,
+       CAST(f[6] AS DECIMAL(12,2)) AS revenue
+FROM r WHERE entity = 'sessions'
+  AND file_name NOT IN (SELECT file_name FROM r WHERE entity = 'sessions' AND reason IS NOT NULL)"""
+
+COERCE_TEMPORAL_SQL = _parsed_sql() + f"""
+SELECT file_name, line_no,
+       CASE WHEN regexp_matches(trim(f[3], ' ' || chr(9)), '{PATTERNS["timestamp"]}')
+            THEN TRY_CAST(trim(f[3], ' ' || chr(9)) AS TIMESTAMP) END AS session_start,
+       CASE WHEN regexp_matches(trim(f[4], ' ' || chr(9)), '{PATTERNS["timestamp"]}')
+            THEN TRY_CAST(trim(f[4], ' ' || chr(9)) AS TIMESTAMP) END AS session_end
+FROM r WHERE entity = 'sessions' AND whole AND len(f) >= 4"""
