@@ -217,7 +217,7 @@ def approx_session_quantiles(sessions: DataFrame, accuracy: int = 10000) -> Data
                     F.col("q")[2].alias("p99")))
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- DuckDB check statements ---------------------------------------------------
 
 _S = with_ctes(SESSIONS_CTE)
 

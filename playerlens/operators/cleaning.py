@@ -205,7 +205,7 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- DuckDB check statements ---------------------------------------------------
 
 CLEAN_PLAYERS_SQL = with_ctes(PLAYERS_CTE) + " SELECT * FROM p_clean"
 

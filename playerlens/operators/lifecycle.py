@@ -185,7 +185,7 @@ def churned_users(sessions: DataFrame, days: int = 14) -> DataFrame:
             .select("user_id", "last_session"))
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- DuckDB check statements ---------------------------------------------------
 
 _P = with_ctes(PLAYERS_CTE)
 _PE = with_ctes(PLAYERS_CTE, EVENTS_CTE)

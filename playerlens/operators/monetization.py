@@ -264,7 +264,7 @@ def approx_top_spenders(events: DataFrame, n: int = 100) -> DataFrame:
             .select("user_id", F.col("total").cast("double").alias("total_estimate")))
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- DuckDB check statements ---------------------------------------------------
 
 _E = with_ctes(EVENTS_CTE)
 _SE = with_ctes(SESSIONS_CTE, EVENTS_CTE)

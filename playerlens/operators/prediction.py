@@ -73,13 +73,13 @@ def churn_propensity(players: DataFrame, sessions: DataFrame, events: DataFrame,
              .select("user_id").distinct().withColumn("returned", F.lit(1)))
     train = train.join(later, "user_id", "left").withColumn(
         "label", F.when(F.col("returned").isNull(), 1.0).otherwise(0.0))
-    pipeline = Pipeline(stages=[
+    spec = Pipeline(stages=[
         VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     train = _log_features(train, CHURN_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    model = pipeline.fit(train)
+    model = spec.fit(train)
     train.unpersist()
     scored = model.transform(_log_features(_behaviour_at(players, sessions, events, score_cut), CHURN_FEATURES))
     return scored.select("user_id", vector_to_array("probability")[1].alias("churn_probability"))
@@ -130,11 +130,11 @@ def ltv30_prediction(players: DataFrame, sessions: DataFrame, events: DataFrame,
     early_done = F.date_add("registration_date", early_days - 1) <= F.col("data_end")
     base = base.persist(StorageLevel.MEMORY_AND_DISK)
     train = base.filter(mature).withColumn("label", F.col("ltv"))
-    pipeline = Pipeline(stages=[
+    spec = Pipeline(stages=[
         VectorAssembler(inputCols=LTV_FEATURES, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed),
     ])
-    model = pipeline.fit(train)
+    model = spec.fit(train)
     scored = model.transform(base.filter(early_done))
     return scored.select("user_id", "registration_date",
                          F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_ltv_30"),

@@ -141,7 +141,7 @@ def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
     return types.unionByName(missing).unionByName(desc_long).unionByName(by_long).unionByName(users)
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- DuckDB check statements ---------------------------------------------------
 
 def _stats(value: str) -> str:
     return (f"count({value}) AS count, avg(CAST({value} AS DOUBLE)) AS mean, "

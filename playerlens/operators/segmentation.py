@@ -98,13 +98,13 @@ def rfm_kmeans_segments(players: DataFrame, sessions: DataFrame, events: DataFra
                      F.log1p(F.coalesce(F.col("frequency"), F.lit(0))).alias("f"),
                      F.log1p(F.greatest(F.coalesce(F.col("monetary").cast("double"), F.lit(0.0)), F.lit(0.0)))
                      .alias("m")))
-    pipeline = Pipeline(stages=[
+    spec = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
     ])
     feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
-    model = pipeline.fit(feats)
+    model = spec.fit(feats)
     centres = model.stages[-1].clusterCenters()
     order = sorted(range(len(centres)), key=lambda i: (float(centres[i][2]), i))
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
@@ -119,7 +119,7 @@ def rfm_kmeans_segments(players: DataFrame, sessions: DataFrame, events: DataFra
                       relabel[F.col("cluster")].alias("segment"), dist.alias("distance"))
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- DuckDB check statements ---------------------------------------------------
 
 RFM_SCORES_SQL = with_ctes(PLAYERS_CTE, SESSIONS_CTE, EVENTS_CTE) + """,
 a AS (SELECT max(day) AS as_of FROM s_base),

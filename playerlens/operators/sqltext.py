@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference queries that check the metrics.
+"""Building blocks of the DuckDB statements that check the metrics.
 
 Each metric module keeps, next to its Spark code, a DuckDB query that states
 the same result independently. The tables are visible to DuckDB as views under

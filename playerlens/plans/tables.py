@@ -170,7 +170,7 @@ def refresh_daily_money(ledger: EventLedger, new: DataFrame, daily_path: str) ->
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(daily_path))
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- DuckDB check statements ---------------------------------------------------
 
 PLAYER_PROFILE_TABLE_SQL = with_ctes(PLAYERS_CTE, SESSIONS_CTE, EVENTS_CTE) + """,
 ss AS (SELECT user_id, min(day) AS f, max(day) AS l, count(*) AS n FROM s_base GROUP BY 1),

@@ -278,7 +278,7 @@ def load_dataset(spark: SparkSession, lines: DataFrame, out: str, overwrite: boo
     return spark.read.parquet(f"{out}/_load_report")
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- DuckDB check statements ---------------------------------------------------
 
 _SQL_DELIMS = [(0, "','"), (1, "';'"), (2, "chr(9)"), (3, "'|'")]
 _SQL_FIELD_PATTERNS = {",": '("(?:[^"]|"")*"|[^",]*),', ";": '("(?:[^"]|"")*"|[^";]*);',

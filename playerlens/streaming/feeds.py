@@ -125,16 +125,26 @@ def streaming_spend_alerts(spark: SparkSession, source: str, root: str, threshol
                            available_now: bool = True) -> DataFrame:
     """One alert per player: the first time trailing 7-day purchases reach ``threshold``.
 
-    Each micro-batch re-evaluates only the players it touched, over their full
-    purchase history in the ledger, so late events move an alert earlier.
-    Candidate alerts are kept per batch; the earliest per player is the alert.
+    A new purchase at time x can only change window totals at instants in
+    [x, x + 7 days), so each micro-batch re-evaluates, for the players it
+    touched, just the purchases in [earliest new - 7 days, latest new + 7
+    days) from the ledger. Every batch keeps its candidate alerts; the
+    alert is the earliest candidate time, with the amount of the latest batch
+    that evaluated that time (late purchases can raise it).
     """
     out = f"{root}/alerts"
 
     def on_new(new: DataFrame, key: str, ledger: EventLedger) -> None:
-        touched = event_rows(new).filter(F.col("event_type") == "purchase").select("user_id").distinct()
-        history = event_rows(ledger.rows().drop("batch")).filter(F.col("event_type") == "purchase")
-        history = history.join(touched, "user_id", "left_semi")
+        fresh = event_rows(new).filter(F.col("event_type") == "purchase")
+        bounds = fresh.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
+        if bounds["lo"] is None:
+            return
+        week = F.expr("INTERVAL 7 DAYS")
+        history = (event_rows(ledger.rows().drop("batch"))
+                   .filter((F.col("event_type") == "purchase")
+                           & (F.col("event_time") >= F.lit(bounds["lo"]) - week)
+                           & (F.col("event_time") < F.lit(bounds["hi"]) + week))
+                   .join(fresh.select("user_id").distinct(), "user_id", "left_semi"))
         first_spend_alerts(history, threshold).write.mode("overwrite").parquet(f"{out}/batch={key}")
 
     _ledger_stream(spark, source, root, on_new, available_now)
@@ -142,12 +152,13 @@ def streaming_spend_alerts(spark: SparkSession, source: str, root: str, threshol
                                      "batch string")
     if table is None:
         return spark.createDataFrame([], "user_id bigint, alert_time timestamp_ntz, window_amount decimal(22,2)")
+    pick = F.struct((-F.unix_micros(F.col("alert_time").cast("timestamp"))).alias("t"), F.col("batch").alias("b"))
     return table.groupBy("user_id").agg(
-        F.min_by(F.struct("alert_time", "window_amount"), "alert_time").alias("a")).select(
+        F.max_by(F.struct("alert_time", "window_amount"), pick).alias("a")).select(
         "user_id", F.col("a.alert_time").alias("alert_time"), F.col("a.window_amount").alias("window_amount"))
 
 
-# --- reference SQL --------------------------------------------------------------
+# --- DuckDB check statements ---------------------------------------------------
 
 EARLIEST_DELIVERY_SQL = """
 SELECT event_id, user_id, event_time, event_type, amount, received_at FROM (

@@ -107,3 +107,18 @@ def test_ledger_apply_twice_is_idempotent(spark, scratch_dir):
     twice = _sorted(ledger.apply(events, "b1"))
     assert once == twice and ledger.rows().count() == len(once)
     assert ledger.apply(events, "b2").count() == 0
+
+
+def test_late_purchase_raises_amount_at_same_alert_time(spark, scratch_dir):
+    base = dt.datetime(2026, 4, 10, 12)
+    schema = feeds.WALLET_SCHEMA
+    feed = f"{scratch_dir}/alerts_feed2"
+    spark.createDataFrame([(1, 7, base, "purchase", decimal.Decimal("120.00"), base)], schema) \
+        .coalesce(1).write.parquet(f"{feed}/a")
+    root = f"{scratch_dir}/alerts_state2"
+    assert feeds.streaming_spend_alerts(spark, f"{feed}/*", root).first()["window_amount"] == decimal.Decimal("120.00")
+    late = base - dt.timedelta(days=2)
+    spark.createDataFrame([(2, 7, late, "purchase", decimal.Decimal("30.00"), base + dt.timedelta(days=1))], schema) \
+        .coalesce(1).write.parquet(f"{feed}/b")
+    r = feeds.streaming_spend_alerts(spark, f"{feed}/*", root).collect()
+    assert len(r) == 1 and r[0]["alert_time"] == base and r[0]["window_amount"] == decimal.Decimal("150.00")

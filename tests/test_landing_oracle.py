@@ -20,6 +20,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.1", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_landing_matches_reference(spark, folder, name, job, sql):
+def test_landing_matches_duckdb(spark, folder, name, job, sql):
     path = data_dir(folder)
     assert_same(job(spark, path), path, sql)

@@ -1,4 +1,4 @@
-"""Every metric with a reference query agrees with DuckDB on clean and on dirty tables."""
+"""Every metric with a DuckDB statement agrees with it on clean and on dirty tables."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, folder, name, job, sql):
+def test_matches_duckdb(spark, folder, name, job, sql):
     path = data_dir(folder)
     assert_same(job(spark, path), path, sql, rel=1e-7, abs_tol=1e-7)
 
@@ -85,6 +85,6 @@ WRITTEN = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", WRITTEN, ids=[c[0] for c in WRITTEN])
-def test_written_tables_match_reference(spark, scratch_dir, folder, name, job, sql):
+def test_written_tables_match_duckdb(spark, scratch_dir, folder, name, job, sql):
     path = data_dir(folder)
     assert_same(job(spark, path, f"{scratch_dir}/{name}"), path, sql, rel=1e-7, abs_tol=1e-7)
