@@ -128,28 +128,34 @@ def kpi_trend(sessions: DataFrame, days: int = 7) -> DataFrame:
         _trailing("revenue", days).alias("rolling_revenue"))
 
 
-def _anomalies(daily: DataFrame, keys: list[str], z: float) -> DataFrame:
+def _anomalies(daily: DataFrame, keys: list[str], z: float, side: str = "both") -> DataFrame:
     w = Window.partitionBy(*keys) if keys else Window.partitionBy()
     x = F.col("daily_revenue").cast("double")
     scored = (daily.filter(F.col("daily_revenue").isNotNull())
               .withColumn("avg_revenue", F.avg(x).over(w))
               .withColumn("sigma", F.stddev_pop(x).over(w)))
     scored = scored.withColumn("z_score", (x - F.col("avg_revenue")) / F.col("sigma"))
-    return scored.filter((F.col("sigma") != 0) & (F.abs(F.col("z_score")) >= z))
+    far = {"both": F.abs(F.col("z_score")) >= z, "high": F.col("z_score") >= z, "low": F.col("z_score") <= -z}
+    if side not in far:
+        raise ValueError("side must be 'both', 'high' or 'low'")
+    return scored.filter((F.col("sigma") != 0) & far[side])
 
 
-def revenue_anomalies(sessions: DataFrame, z: float = 3.0) -> DataFrame:
-    """Days whose net revenue is at least ``z`` population deviations from the daily mean."""
+def revenue_anomalies(sessions: DataFrame, z: float = 3.0, side: str = "both") -> DataFrame:
+    """Days whose net revenue is at least ``z`` population deviations from the daily mean.
+
+    ``side`` is ``both`` (either direction), ``high`` (spikes only) or ``low`` (drops only).
+    """
     daily = session_rows(sessions).groupBy(F.col("day").alias("date")).agg(
         F.sum("revenue").alias("daily_revenue"))
-    return _anomalies(daily, [], z).select("date", "daily_revenue", "avg_revenue", "sigma", "z_score")
+    return _anomalies(daily, [], z, side).select("date", "daily_revenue", "avg_revenue", "sigma", "z_score")
 
 
-def revenue_anomalies_by_game(sessions: DataFrame, z: float = 3.0) -> DataFrame:
+def revenue_anomalies_by_game(sessions: DataFrame, z: float = 3.0, side: str = "both") -> DataFrame:
     """Per game, days at least ``z`` population deviations from the game's mean daily revenue."""
     daily = _games(sessions).groupBy("game_played", F.col("day").alias("date")).agg(
         F.sum("revenue").alias("daily_revenue"))
-    return _anomalies(daily, ["game_played"], z).select(
+    return _anomalies(daily, ["game_played"], z, side).select(
         "game_played", "date", "daily_revenue", "avg_revenue", "sigma", "z_score")
 
 

@@ -58,10 +58,18 @@ def _daily_active(sessions: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("count_dau")))
 
 
-def payer_conversion(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """Per active day: distinct purchasers that day / DAU, 5 places; may exceed 1."""
-    buyers = (purchases(events).groupBy(F.col("day").alias("converted_date"))
-              .agg(F.count_distinct("user_id").alias("purchase_users")))
+def payer_conversion(sessions: DataFrame, events: DataFrame, active_only: bool = False) -> DataFrame:
+    """Per active day: distinct purchasers that day / DAU, 5 places.
+
+    By default every purchaser of the day counts, so the ratio can exceed 1;
+    with ``active_only`` only purchasers who also had a session that day count.
+    """
+    buying = purchases(events).select("user_id", "day").distinct()
+    if active_only:
+        active = session_rows(sessions, dedupe=False).select("user_id", "day").distinct()
+        buying = buying.join(active, ["user_id", "day"], "left_semi")
+    buyers = (buying.groupBy(F.col("day").alias("converted_date"))
+              .agg(F.count("*").alias("purchase_users")))
     return (_daily_active(sessions).join(buyers, "converted_date", "left")
             .select("converted_date", "count_dau", "purchase_users",
                     rounded_ratio(F.coalesce(F.col("purchase_users"), F.lit(0)), F.col("count_dau"), 5)
@@ -109,8 +117,12 @@ def _purchase_user_days(events: DataFrame) -> DataFrame:
         F.sum("amount").alias("amount"), F.count("*").alias("purchases"))
 
 
-def cohort_ltv(players: DataFrame, events: DataFrame, days: int = 30) -> DataFrame:
-    """Per registration cohort: purchases dated before registration + ``days``, per paying player."""
+def cohort_ltv(players: DataFrame, events: DataFrame, days: int = 30, denominator: str = "payers") -> DataFrame:
+    """Per registration cohort: purchases dated before registration + ``days``, per paying player.
+
+    ``denominator="cohort"`` divides by the whole cohort instead (``count_users``
+    is then the cohort size); cohorts without qualifying purchases still drop out.
+    """
     cohort = canonical_players(players).filter(F.col("registration_date").isNotNull()) \
         .select("user_id", "registration_date")
     hits = (_purchase_user_days(events).join(cohort, "user_id")
@@ -118,6 +130,12 @@ def cohort_ltv(players: DataFrame, events: DataFrame, days: int = 30) -> DataFra
     agg = hits.groupBy("registration_date").agg(
         F.sum("amount").cast(MONEY).alias("daily_amount"),
         F.count_distinct("user_id").alias("count_users"))
+    if denominator == "cohort":
+        sizes = cohort.groupBy("registration_date").agg(F.count("*").alias("cohort_size"))
+        agg = agg.join(sizes, "registration_date").select(
+            "registration_date", "daily_amount", F.col("cohort_size").alias("count_users"))
+    elif denominator != "payers":
+        raise ValueError("denominator must be 'payers' or 'cohort'")
     return agg.withColumn("ltv_30", rounded_ratio(F.col("daily_amount"), F.col("count_users"), 2, num_scale=2))
 
 

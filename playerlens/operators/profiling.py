@@ -43,10 +43,22 @@ def missing_report(tables: dict[str, DataFrame]) -> DataFrame:
     return out.filter(F.col("missing") > 0).orderBy(F.col("missing").desc(), "table_name", "column_name")
 
 
-def describe_values(df: DataFrame, value: str, groups: list[str] = (), tiebreak: str | None = None) -> DataFrame:
-    """count, mean, sample std, min, p25, p50, p75 and max of non-null ``value`` per group."""
+def describe_values(df: DataFrame, value: str, groups: list[str] = (), tiebreak: str | None = None,
+                    approximate: bool = False, accuracy: int = 10000) -> DataFrame:
+    """count, mean, sample std, min, p25, p50, p75 and max of non-null ``value`` per group.
+
+    Quartiles are exact by default; ``approximate`` uses ``percentile_approx``
+    (rank error about n / accuracy, one pass, no range shuffle) for very large inputs.
+    """
     groups = list(groups)
     v = F.col(value).cast("double")
+    if approximate:
+        q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
+        out = df.groupBy(*groups).agg(F.count(value).alias("count"), F.avg(v).alias("mean"),
+                                      F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
+                                      F.max(v).alias("max"), q.alias("q"))
+        return out.select(*groups, "count", "mean", "std", "min", F.col("q")[0].alias("p25"),
+                          F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
     base = df.groupBy(*groups).agg(F.count(value).alias("count"), F.avg(v).alias("mean"),
                                    F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
                                    F.max(v).alias("max"))

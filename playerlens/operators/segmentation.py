@@ -52,14 +52,19 @@ def rfm_values(players: DataFrame, sessions: DataFrame, events: DataFrame, as_of
 
 
 def rfm_scores(players: DataFrame, sessions: DataFrame, events: DataFrame, as_of=None,
-               days: int = 30, tiles: int = 5) -> DataFrame:
+               days: int = 30, tiles: int = 5, nulls_as_zero: bool = False) -> DataFrame:
     """R, F and M quintiles of every player and their concatenation ``rfm_score``.
 
     R orders recency descending with nulls first (long-inactive players score
     1); F and M order ascending with nulls last. Each tile split gives the
-    first ``n mod tiles`` tiles one extra player.
+    first ``n mod tiles`` tiles one extra player. With ``nulls_as_zero`` a
+    player without recent sessions or purchases counts as 0 frequency and
+    monetary (lowest scores) instead of sorting as the largest value.
     """
     values = rfm_values(players, sessions, events, as_of, days)
+    if nulls_as_zero:
+        values = values.fillna(0, subset=["frequency"]).withColumn(
+            "monetary", F.coalesce(F.col("monetary"), F.lit(0).cast("decimal(22,2)")))
     orders = {
         "r_score": [F.col("recency").desc_nulls_first(), F.col("user_id").asc()],
         "f_score": [F.col("frequency").asc_nulls_last(), F.col("user_id").asc()],

@@ -146,3 +146,37 @@ def test_histogram_edges(spark):
     assert rows[("purchase", 1)]["n"] == 1 and rows[("purchase", 11)]["n"] == 1 and rows[("purchase", 20)]["n"] == 1
     assert rows[("purchase", 6)]["n"] == 1 and sum(r["n"] for k, r in rows.items() if k[0] == "purchase") == 4
     assert rows[("bonus", 1)]["n"] == 2 and rows[("bonus", 20)]["lo"] == rows[("bonus", 20)]["hi"] == 3.0
+
+
+def test_options(spark):
+    s = sessions(spark, [(1, ts(1))] + [(1, ts(d), None, D("100.00")) for d in range(2, 18)] +
+                 [(1, ts(18), None, D("400.00"))])
+    both = {r["date"].day for r in activity.revenue_anomalies(s).collect()}
+    high = {r["date"].day for r in activity.revenue_anomalies(s, side="high").collect()}
+    low = {r["date"].day for r in activity.revenue_anomalies(s, side="low").collect()}
+    assert high <= both and low <= both and high.isdisjoint(low) and 18 in high
+    act = sessions(spark, [(1, ts(1))])
+    e = events(spark, [(1, ts(1), "purchase", D("3.00")), (2, ts(1), "purchase", D("4.00"))])
+    assert monetization.payer_conversion(act, e, active_only=True).first()["payer_conversion"] == 1.0
+    p = players(spark, [(1, DAY0, "DE", "organic", "web"), (2, DAY0, "DE", "organic", "web")])
+    e2 = events(spark, [(1, ts(3), "purchase", D("8.00"))])
+    r = monetization.cohort_ltv(p, e2, denominator="cohort").first()
+    assert (r["count_users"], r["ltv_30"]) == (2, 4.0)
+    p5 = players(spark, [(i, DAY0, "DE", "organic", "web") for i in range(1, 6)])
+    s5 = sessions(spark, [(i, ts(20 + i)) for i in range(1, 5)])
+    e5 = events(spark, [(i, ts(20 + i), "purchase", D(str(i))) for i in range(1, 5)])
+    zero = {r["user_id"]: r["rfm_score"] for r in segmentation.rfm_scores(p5, s5, e5, nulls_as_zero=True).collect()}
+    assert zero[5] == "111"
+
+
+def test_approximate_describe_is_close(spark):
+    e = events(spark, [(1, ts(1), "purchase", D(str(v))) for v in range(1, 101)])
+    exact = profiling.describe_by(e).first()
+    approx = profiling.describe_values(
+        cleaning_rows(e), "amount", ["event_type"], approximate=True).first()
+    assert exact["count"] == approx["count"] and abs(exact["p50"] - approx["p50"]) <= 1.0
+
+
+def cleaning_rows(e):
+    from playerlens.operators.cleaning import event_rows
+    return event_rows(e)
