@@ -223,6 +223,31 @@ def approx_session_quantiles(sessions: DataFrame, accuracy: int = 10000) -> Data
                     F.col("q")[2].alias("p99")))
 
 
+def session_length_histogram(sessions: DataFrame, bins: int = 20) -> DataFrame:
+    """Per game, counts of session lengths in ``bins`` equal-width bins between its shortest and longest.
+
+    Lengths are binned in whole microseconds with integer arithmetic, so a
+    length on a bin edge always lands in the upper bin and the longest in the
+    last; a game whose sessions all last equally long has everything in bin 1.
+    Only sessions with an end not before their start count.
+    """
+    valid = F.col("session_end").isNotNull() & (F.col("session_end") >= F.col("session_start"))
+    g = (_games(sessions).filter(valid)
+         .withColumn("us", F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end"))))
+    ranges = g.groupBy("game_played").agg(F.min("us").alias("lo_us"), F.max("us").alias("hi_us"))
+    b = F.when(F.col("hi_us") == F.col("lo_us"), 1).otherwise(
+        F.least(F.expr(f"(us - lo_us) * {bins} div (hi_us - lo_us)") + 1, F.lit(bins)))
+    counted = (g.join(ranges, "game_played").groupBy("game_played", b.cast("int").alias("bin"))
+               .agg(F.count("*").alias("n")))
+    grid = ranges.select("game_played", "lo_us", "hi_us", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    width = (F.col("hi_us") - F.col("lo_us")) / F.lit(float(bins))
+    return (grid.join(counted, ["game_played", "bin"], "left")
+            .select("game_played", "bin",
+                    ((F.col("lo_us") + (F.col("bin") - 1) * width) / F.lit(60_000_000.0)).alias("lo_minutes"),
+                    ((F.col("lo_us") + F.col("bin") * width) / F.lit(60_000_000.0)).alias("hi_minutes"),
+                    F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
+
+
 # --- DuckDB check statements ---------------------------------------------------
 
 _S = with_ctes(SESSIONS_CTE)
@@ -311,3 +336,14 @@ at_midnight AS (SELECT d.day, (SELECT coalesce(sum(delta), 0) FROM ev WHERE ev.t
 inside AS (SELECT CAST(t AS DATE) AS day, max(n) AS n FROM run GROUP BY 1),
 peak AS (SELECT m.day, greatest(m.n, coalesce(i.n, m.n)) AS n FROM at_midnight m LEFT JOIN inside i USING (day))
 SELECT day, CAST(n AS BIGINT) AS peak_sessions FROM peak WHERE n > 0"""
+
+SESSION_LENGTH_HISTOGRAM_SQL = _GAMES + """,
+v AS (SELECT game, epoch_us(session_end) - epoch_us(session_start) AS us FROM g
+      WHERE game IS NOT NULL AND session_end IS NOT NULL AND session_end >= session_start),
+r AS (SELECT game, min(us) AS lo, max(us) AS hi FROM v GROUP BY game),
+b AS (SELECT v.game, CASE WHEN r.hi = r.lo THEN 1 ELSE least((v.us - r.lo) * 20 // (r.hi - r.lo) + 1, 20) END AS bin,
+             count(*) AS n FROM v JOIN r USING (game) GROUP BY 1, 2),
+grid AS (SELECT r.*, CAST(unnest(range(1, 21)) AS INTEGER) AS bin FROM r)
+SELECT grid.game AS game_played, grid.bin, (grid.lo + (grid.bin - 1) * ((grid.hi - grid.lo) / 20.0)) / 60000000.0 AS lo_minutes,
+       (grid.lo + grid.bin * ((grid.hi - grid.lo) / 20.0)) / 60000000.0 AS hi_minutes, CAST(coalesce(b.n, 0) AS BIGINT) AS n
+FROM grid LEFT JOIN b USING (game, bin)"""

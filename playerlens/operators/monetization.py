@@ -243,6 +243,30 @@ def monthly_kpis(sessions: DataFrame, events: DataFrame) -> DataFrame:
         ratio(amount, F.when(users > 0, users)).alias("arppu"))
 
 
+def weekly_kpis(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """Per week (Monday) with a session or purchase: WAU, mean DAU, sessions, revenue, payers, ARPPU.
+
+    The weekly counterpart of ``monthly_kpis``: counts and sums are 0 when
+    absent, ratios unrounded and null on a zero divisor.
+    """
+    sess = session_rows(sessions).withColumn("week", F.trunc("day", "week"))
+    daily = sess.groupBy("week", "day").agg(F.count_distinct("user_id").alias("dau"))
+    act = daily.groupBy("week").agg(F.avg("dau").alias("avg_dau"))
+    weekly = sess.groupBy("week").agg(F.count_distinct("user_id").alias("wau"), F.count("*").alias("sessions"),
+                                      F.sum("revenue").alias("revenue"))
+    pay = (purchases(events).groupBy(F.trunc("day", "week").alias("week"))
+           .agg(F.count_distinct("user_id").alias("purchase_users"), F.sum("amount").alias("purchase_amount")))
+    joined = weekly.join(act, "week").join(pay, "week", "full")
+    users = F.coalesce("purchase_users", F.lit(0)).cast("bigint")
+    amount = F.coalesce("purchase_amount", _zero()).cast(MONEY)
+    return joined.select(
+        "week", F.coalesce("wau", F.lit(0)).cast("bigint").alias("wau"), "avg_dau",
+        F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
+        F.coalesce("revenue", _zero()).cast(MONEY).alias("revenue"),
+        users.alias("purchase_users"), amount.alias("purchase_amount"),
+        ratio(amount, F.when(users > 0, users)).alias("arppu"))
+
+
 def country_kpis(players: DataFrame, sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Per country: active player-days per platform day, spend per active player-day, payer share."""
     ud = session_rows(sessions, dedupe=False).select("user_id", "day").distinct()
@@ -424,3 +448,18 @@ SELECT CAST(event_time AS DATE) AS event_date, count(*) AS events,
        count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 3600000000) AS late_events,
        max(epoch_us(received_at) - epoch_us(event_time)) / 3600000000.0 AS max_delay_hours
 FROM e GROUP BY 1"""
+
+WEEKLY_KPIS_SQL = _SE + """,
+d AS (SELECT date_trunc('week', day) AS w, day, count(DISTINCT user_id) AS dau FROM s_base GROUP BY 1, 2),
+a AS (SELECT w, avg(dau) AS avg_dau FROM d GROUP BY w),
+s AS (SELECT date_trunc('week', day) AS w, count(DISTINCT user_id) AS wau, count(*) AS n, sum(revenue) AS rev
+      FROM s_base GROUP BY 1),
+p AS (SELECT date_trunc('week', day) AS w, count(DISTINCT user_id) AS pu, sum(amount) AS amt
+      FROM e_base WHERE event_type = 'purchase' GROUP BY 1),
+j AS (SELECT coalesce(s.w, p.w) AS w, s.wau, a.avg_dau, s.n, s.rev, p.pu, p.amt
+      FROM s JOIN a USING (w) FULL JOIN p ON s.w = p.w)
+SELECT CAST(w AS DATE) AS week, CAST(coalesce(wau, 0) AS BIGINT) AS wau, avg_dau,
+       CAST(coalesce(n, 0) AS BIGINT) AS sessions, CAST(coalesce(rev, 0) AS DECIMAL(22,2)) AS revenue,
+       CAST(coalesce(pu, 0) AS BIGINT) AS purchase_users, CAST(coalesce(amt, 0) AS DECIMAL(22,2)) AS purchase_amount,
+       CASE WHEN coalesce(pu, 0) > 0 THEN CAST(coalesce(amt, 0) AS DOUBLE) / pu END AS arppu
+FROM j"""

@@ -48,6 +48,10 @@ def game_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return activity.game_kpis(_t(spark, folder).play_sessions)
 
 
+def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return activity.session_length_histogram(_t(spark, folder).play_sessions)
+
+
 def rolling_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return activity.rolling_revenue(_t(spark, folder).play_sessions)
 
@@ -195,6 +199,11 @@ def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return monetization.monthly_kpis(t.play_sessions, t.wallet_events)
 
 
+def weekly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return monetization.weekly_kpis(t.play_sessions, t.wallet_events)
+
+
 def country_kpis(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return monetization.country_kpis(t.players, t.play_sessions, t.wallet_events)

@@ -49,6 +49,23 @@ class EventLedger:
             return set()
         return {r["batch"] for r in done.select("batch").distinct().collect()}
 
+    @staticmethod
+    def _unseen(best: DataFrame, prior: DataFrame | None, arrivals: DataFrame) -> DataFrame:
+        """``best`` without event_ids already stored in ``prior``.
+
+        Only stored ids inside the id range of the ``arrivals`` behind
+        ``best`` can match (one scan with a partial aggregate); stored
+        partitions are sorted by event_id, so the range predicate lets the
+        Parquet reader skip row groups instead of reading every stored id.
+        """
+        if prior is None:
+            return best
+        lo, hi = arrivals.agg(F.min("event_id"), F.max("event_id")).first()
+        if lo is None:
+            return best
+        seen = prior.select("event_id").filter(F.col("event_id").between(lo, hi))
+        return best.join(seen, "event_id", "left_anti")
+
     def _commit(self, keys: list[str]) -> None:
         """Record ``keys`` as committed (appending; a repeated key is harmless)."""
         (self.spark.createDataFrame([(k,) for k in keys], "batch string").coalesce(1)
@@ -79,9 +96,7 @@ class EventLedger:
         if not keys:
             return None
         best = earliest_deliveries(pending.select(*EVENT_COLUMNS, F.col(key_col).cast("string").alias("batch")))
-        prior = self.rows()
-        if prior is not None:
-            best = best.join(prior.select("event_id"), "event_id", "left_anti")
+        best = self._unseen(best, self.rows(), pending)
         (best.repartition("batch").sortWithinPartitions("event_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self.rows_path))
@@ -91,9 +106,7 @@ class EventLedger:
     def apply(self, batch: DataFrame, key: str) -> DataFrame:
         """Store the first-seen events of ``batch`` under ``key``; return them as stored."""
         best = earliest_deliveries(batch.select(*EVENT_COLUMNS))
-        prior = self.rows(before=key)
-        if prior is not None:
-            best = best.join(prior.select("event_id"), "event_id", "left_anti")
+        best = self._unseen(best, self.rows(before=key), batch)
         (best.select(*EVENT_COLUMNS).sortWithinPartitions("event_id")
          .write.mode("overwrite").parquet(f"{self.rows_path}/batch={key}"))
         self._commit([key])
