@@ -35,6 +35,11 @@ MONEY = DecimalType(22, 2)
 WEEK_US = 7 * 24 * 3600 * 1_000_000
 
 
+def _wall_clock(value) -> F.Column:
+    """A ``timestamp_ntz`` literal from a naive datetime, without passing through any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _key(batch_id: int) -> str:
     return f"b{batch_id:012d}"
 
@@ -111,7 +116,8 @@ def first_spend_alerts(purchase_rows: DataFrame, threshold: float = 100.0) -> Da
     The window at instant t covers event times in (t - 7 days, t]; it is a
     range frame over microseconds, partitioned by user.
     """
-    us = F.unix_micros(F.col("event_time").cast("timestamp"))
+    # Wall-clock microseconds since 1970-01-01, independent of the session time zone.
+    us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_time"))
     w = Window.partitionBy("user_id").orderBy(us).rangeBetween(-(WEEK_US - 1), 0)
     scored = purchase_rows.withColumn("window_amount", F.sum("amount").over(w))
     hits = scored.filter(F.col("window_amount") >= F.lit(threshold).cast(MONEY))
@@ -142,8 +148,8 @@ def streaming_spend_alerts(spark: SparkSession, source: str, root: str, threshol
         week = F.expr("INTERVAL 7 DAYS")
         history = (event_rows(ledger.rows().drop("batch"))
                    .filter((F.col("event_type") == "purchase")
-                           & (F.col("event_time") >= F.lit(bounds["lo"]) - week)
-                           & (F.col("event_time") < F.lit(bounds["hi"]) + week))
+                           & (F.col("event_time") >= _wall_clock(bounds["lo"]) - week)
+                           & (F.col("event_time") < _wall_clock(bounds["hi"]) + week))
                    .join(fresh.select("user_id").distinct(), "user_id", "left_semi"))
         first_spend_alerts(history, threshold).write.mode("overwrite").parquet(f"{out}/batch={key}")
 
@@ -152,7 +158,9 @@ def streaming_spend_alerts(spark: SparkSession, source: str, root: str, threshol
                                      "batch string")
     if table is None:
         return spark.createDataFrame([], "user_id bigint, alert_time timestamp_ntz, window_amount decimal(22,2)")
-    pick = F.struct((-F.unix_micros(F.col("alert_time").cast("timestamp"))).alias("t"), F.col("batch").alias("b"))
+    since_epoch = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                   F.col("alert_time"))
+    pick = F.struct((-since_epoch).alias("t"), F.col("batch").alias("b"))
     return table.groupBy("user_id").agg(
         F.max_by(F.struct("alert_time", "window_amount"), pick).alias("a")).select(
         "user_id", F.col("a.alert_time").alias("alert_time"), F.col("a.window_amount").alias("window_amount"))
