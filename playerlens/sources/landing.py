@@ -208,7 +208,8 @@ def coerce_temporal(lines: DataFrame, entity: str = "sessions", columns=(2, 3))
     return data.select("file_name", "line_no", *out)
 
 
-def load_outcomes(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def load_outcomes(lines: DataFrame, parsed: DataFrame | None = None,
+                  delimiters: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(report, loadable lines) for every drop and entity.
 
     A file loads whole or not at all. It fails when any data line fails to
@@ -216,8 +217,11 @@ def load_outcomes(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     events and ab_tests - names a user_id missing from the users loaded from
     the same drop. An absent file is skipped.
     """
-    delimiters = detect_delimiter(lines)
-    parsed = parsed_lines(lines, delimiters).filter(F.col("entity").isin(*ENTITY_COLUMNS))
+    if delimiters is None:
+        delimiters = detect_delimiter(lines)
+    if parsed is None:
+        parsed = parsed_lines(lines, delimiters)
+    parsed = parsed.filter(F.col("entity").isin(*ENTITY_COLUMNS))
     key = F.coalesce(*[F.when(F.col("entity") == e, F.col(k)) for e, k in ENTITY_KEYS.items()])
     dup_keys = (parsed.filter(F.col("entity").isin(*ENTITY_KEYS)).withColumn("_key", key)
                 .groupBy("file_name", "_key").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
@@ -263,18 +267,18 @@ def load_dataset(spark: SparkSession, lines: DataFrame, out: str, overwrite: boo
     tables committed. An existing table is refused unless ``overwrite``.
     The report is written last, to ``out/_load_report``, and read back.
     """
-    report, loadable = load_outcomes(lines)
-    # Five writes read the same parsed lines; keep them for the duration of the load.
-    loadable = loadable.persist(StorageLevel.MEMORY_AND_DISK)
-    report = report.persist(StorageLevel.MEMORY_AND_DISK)
+    # Five writes and the report all read the same split lines; keep them for the load.
+    delimiters = detect_delimiter(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed_lines(lines, delimiters).persist(StorageLevel.MEMORY_AND_DISK)
+    report, loadable = load_outcomes(lines, parsed, delimiters)
     mode = "overwrite" if overwrite else "errorifexists"
     for entity in LOAD_ORDER:
         cols = [c for c, _ in ENTITY_COLUMNS[entity]]
         rows = loadable.filter(F.col("entity") == entity).select(*cols)
         rows.write.mode(mode).parquet(f"{out}/{ENTITY_TABLES[entity]}")
     report.write.mode(mode).parquet(f"{out}/_load_report")
-    loadable.unpersist()
-    report.unpersist()
+    parsed.unpersist()
+    delimiters.unpersist()
     return spark.read.parquet(f"{out}/_load_report")
 
 
