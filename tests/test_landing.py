@@ -126,3 +126,26 @@ def test_load_dataset_outcomes(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         landing.load_dataset(spark, lines, out)
     assert landing.load_dataset(spark, lines, out, overwrite=True).count() == 8
+
+
+def test_reading_files_from_storage(spark, scratch_dir):
+    import os
+    from playerlens.sources import csv_files
+
+    folder = os.path.join(scratch_dir, "drop")
+    os.makedirs(folder)
+    files = {
+        "a.csv": HEADERS["users"].format(d=";") + "\n1;2026-03-01;DE;\"x;y\";web\n2;2026-03-02;BR;organic;ios\n",
+        "b.csv": HEADERS["users"].format(d="|") + "\n3|2026-03-03|TR|organic|web\n",
+        "c.csv": HEADERS["users"].format(d=",") + "\n4,2026-03-04,DE,organic,web\n5,not-a-date,DE,organic,web\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    found = {os.path.basename(r["file_name"]): r["delimiter"]
+             for r in csv_files.detect_file_delimiters(spark, folder).collect()}
+    assert found == {"a.csv": ";", "b.csv": "|", "c.csv": ","}
+    rows = csv_files.read_csv_files(spark, folder, "users").collect()
+    assert sorted(r["user_id"] for r in rows) == [1, 2, 3]
+    assert [r["source"] for r in rows if r["user_id"] == 1] == ["x;y"]
+    assert all(isinstance(r["registration_date"], dt.date) for r in rows)
