@@ -363,3 +363,38 @@ SELECT file_name, line_no,
        CASE WHEN regexp_matches(trim(f[4], ' ' || chr(9)), '{PATTERNS["timestamp"]}')
             THEN TRY_CAST(trim(f[4], ' ' || chr(9)) AS TIMESTAMP) END AS session_end
 FROM r WHERE entity = 'sessions' AND whole AND len(f) >= 4"""
+
+LOAD_DATASET_SQL = _parsed_sql() + """,
+pl AS (SELECT *, regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS drop,
+              CASE WHEN entity = 'ab_tests' THEN TRY_CAST(f[1] AS BIGINT) ELSE TRY_CAST(f[2] AS BIGINT) END AS uid,
+              TRY_CAST(f[1] AS BIGINT) AS k,
+              len(list_filter(f, lambda x: x IS NULL)) > 0
+                OR len(f) < CASE entity WHEN 'users' THEN 5 WHEN 'sessions' THEN 6 WHEN 'events' THEN 5 ELSE 4 END
+                AS has_null
+       FROM r WHERE entity IN ('users', 'sessions', 'events', 'ab_tests')),
+dups AS (SELECT file_name, count(*) AS dups FROM (
+           SELECT file_name, k FROM pl WHERE entity <> 'ab_tests' GROUP BY file_name, k HAVING count(*) > 1)
+         GROUP BY file_name),
+pf AS (SELECT file_name, drop, entity, count(*) AS lines,
+              count(*) FILTER (WHERE reason IS NOT NULL) + count(*) FILTER (WHERE has_null) AS broken
+       FROM pl GROUP BY ALL),
+intact AS (SELECT pf.*, pf.broken + coalesce(d.dups, 0) = 0 AS ok FROM pf LEFT JOIN dups d USING (file_name)),
+known AS (SELECT DISTINCT pl.drop, CAST(f[1] AS BIGINT) AS uid FROM pl JOIN intact i USING (file_name)
+          WHERE pl.entity = 'users' AND i.ok),
+orphans AS (SELECT file_name, count(*) AS n FROM pl
+            WHERE entity <> 'users' AND NOT EXISTS (SELECT 1 FROM known k WHERE k.drop = pl.drop AND k.uid = pl.uid)
+            GROUP BY file_name),
+fin AS (SELECT i.file_name, i.lines, i.ok AND coalesce(o.n, 0) = 0 AS loaded
+        FROM intact i LEFT JOIN orphans o USING (file_name)),
+files AS (SELECT DISTINCT file_name, regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS drop,
+                 regexp_extract(file_name, '([^/]+)\\.csv$', 1) AS entity FROM landing_lines),
+grid AS (SELECT d.drop, e.entity FROM (SELECT DISTINCT regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS drop
+                                       FROM landing_lines) d,
+                (VALUES ('users'), ('sessions'), ('events'), ('ab_tests')) e(entity))
+SELECT g.drop, g.entity, dl.delimiter,
+       CASE WHEN fl.file_name IS NULL THEN 'skipped' WHEN coalesce(fin.loaded, TRUE) THEN 'loaded' ELSE 'failed' END
+         AS status,
+       CAST(CASE WHEN coalesce(fin.loaded, FALSE) THEN fin.lines ELSE 0 END AS BIGINT) AS rows
+FROM grid g LEFT JOIN files fl ON fl.drop = g.drop AND fl.entity = g.entity
+LEFT JOIN d dl ON dl.file_name = fl.file_name
+LEFT JOIN fin ON fin.file_name = fl.file_name"""

@@ -23,3 +23,9 @@ CASES = [
 def test_landing_matches_duckdb(spark, folder, name, job, sql):
     path = data_dir(folder)
     assert_same(job(spark, path), path, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_load_report_matches_duckdb(spark, scratch_dir, folder):
+    path = data_dir(folder)
+    assert_same(jobs.load_dataset(spark, path, f"{scratch_dir}/load"), path, landing.LOAD_DATASET_SQL)
