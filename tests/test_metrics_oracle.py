@@ -57,6 +57,7 @@ CASES = [
     ("clean_ab_assignments", jobs.clean_ab_assignments, cleaning.CLEAN_AB_ASSIGNMENTS_SQL),
     ("ab_srm", jobs.ab_srm, experiments.AB_SRM_SQL),
     ("ab_uplift", jobs.ab_uplift, experiments.AB_UPLIFT_SQL),
+    ("ab_ttest", jobs.ab_ttest, experiments.AB_TTEST_SQL),
     ("ab_segment_effects", jobs.ab_segment_effects, experiments.AB_SEGMENT_EFFECTS_SQL),
     ("weekly_kpis", jobs.weekly_kpis, monetization.WEEKLY_KPIS_SQL),
     ("session_length_histogram", jobs.session_length_histogram, activity.SESSION_LENGTH_HISTOGRAM_SQL),
