@@ -463,3 +463,7 @@ SELECT CAST(w AS DATE) AS week, CAST(coalesce(wau, 0) AS BIGINT) AS wau, avg_dau
        CAST(coalesce(pu, 0) AS BIGINT) AS purchase_users, CAST(coalesce(amt, 0) AS DECIMAL(22,2)) AS purchase_amount,
        CASE WHEN coalesce(pu, 0) > 0 THEN CAST(coalesce(amt, 0) AS DOUBLE) / pu END AS arppu
 FROM j"""
+
+APPROX_TOP_SPENDERS_SQL = _E + """
+SELECT user_id, CAST(sum(amount) AS DOUBLE) AS total_estimate FROM e_base WHERE event_type = 'purchase'
+GROUP BY user_id ORDER BY sum(amount) DESC NULLS LAST, user_id LIMIT 100"""

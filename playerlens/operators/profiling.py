@@ -201,3 +201,10 @@ def _missing_sql() -> str:
 
 
 MISSING_REPORT_SQL = _missing_sql()
+
+COLUMN_TYPES_SQL = """
+SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS position,
+       CASE WHEN data_type = 'VARCHAR' THEN 'string' WHEN data_type = 'TIMESTAMP' THEN 'timestamp_ntz'
+            WHEN data_type = 'INTEGER' THEN 'int' ELSE lower(replace(data_type, ' ', '')) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('players', 'play_sessions', 'wallet_events', 'ab_assignments')"""

@@ -50,6 +50,8 @@ CASES = [
     ("late_arrivals", jobs.late_arrivals, monetization.LATE_ARRIVALS_SQL),
     ("check_constraints", jobs.check_constraints, cleaning.CHECK_CONSTRAINTS_SQL),
     ("missing_report", jobs.missing_report, profiling.MISSING_REPORT_SQL),
+    ("column_types", jobs.column_types, profiling.COLUMN_TYPES_SQL),
+    ("approx_top_spenders", jobs.approx_top_spenders, monetization.APPROX_TOP_SPENDERS_SQL),
     ("describe_numeric", jobs.describe_numeric, profiling.DESCRIBE_NUMERIC_SQL),
     ("describe_by", jobs.describe_by, profiling.DESCRIBE_BY_SQL),
     ("amount_histogram", jobs.amount_histogram, profiling.AMOUNT_HISTOGRAM_SQL),
