@@ -22,8 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playerlens.functions.text import clean_text, lower_text, upper_nfc_text, upper_text, WHITESPACE
-from playerlens.operators.sqltext import EVENTS_CTE, PLAYERS_CTE, SESSIONS_CTE, WS, clean, with_ctes
+from playerlens.functions.text import WHITESPACE, lower_text, upper_nfc_text
+from playerlens.operators.sqltext import PLAYERS_CTE, SESSIONS_CTE, WS, clean, with_ctes
 
 KNOWN_EVENT_TYPES = ("deposit", "purchase", "bonus", "redeem")
 AB_GROUPS = ("A", "B")
