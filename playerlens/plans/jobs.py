@@ -292,6 +292,11 @@ def ab_guardrails(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.ab_guardrails(t.ab_assignments, t.play_sessions)
 
 
+def ab_sequential_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return experiments.ab_sequential_monitor(t.ab_assignments, t.wallet_events)
+
+
 def ab_segment_effects(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return experiments.ab_segment_effects(t.ab_assignments, t.players, t.wallet_events)

@@ -61,6 +61,7 @@ CASES = [
     ("ab_uplift", jobs.ab_uplift, experiments.AB_UPLIFT_SQL),
     ("ab_ttest", jobs.ab_ttest, experiments.AB_TTEST_SQL),
     ("ab_guardrails", jobs.ab_guardrails, experiments.AB_GUARDRAILS_SQL),
+    ("ab_sequential_monitor", jobs.ab_sequential_monitor, experiments.AB_SEQUENTIAL_MONITOR_SQL),
     ("ab_segment_effects", jobs.ab_segment_effects, experiments.AB_SEGMENT_EFFECTS_SQL),
     ("weekly_kpis", jobs.weekly_kpis, monetization.WEEKLY_KPIS_SQL),
     ("session_length_histogram", jobs.session_length_histogram, activity.SESSION_LENGTH_HISTOGRAM_SQL),

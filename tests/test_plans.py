@@ -18,6 +18,7 @@ METRICS = [
     "player_net_deposits", "rolling_user_purchases", "daily_kpis", "weekly_kpis", "monthly_kpis", "country_kpis",
     "late_arrivals", "check_constraints", "missing_report", "describe_numeric", "describe_by", "amount_histogram",
     "rfm_scores", "ab_srm", "ab_uplift", "ab_ttest", "ab_bootstrap_ci", "ab_guardrails", "ab_segment_effects",
+    "ab_sequential_monitor", "weekly_kpis",
     "approx_dau", "approx_mau", "approx_session_quantiles", "approx_amount_quantiles", "approx_top_spenders",
     "detect_delimiter", "read_csv_table", "coerce_temporal", "session_length_histogram",
 ]
