@@ -58,13 +58,28 @@ def read_feed(spark: SparkSession, path: str, schema: str, max_files: int | None
     return reader.parquet(path)
 
 
-def streaming_dau(spark: SparkSession, source: str, root: str, available_now: bool = True) -> DataFrame:
-    """Daily active users kept up to date from the session feed at ``source``; state under ``root``."""
-    feed = read_feed(spark, source, SESSION_SCHEMA)
-    pairs = (feed.filter(F.col("user_id").isNotNull())
-             .select(F.to_date("session_start").alias("converted_date"), "user_id")
-             .dropDuplicates(["converted_date", "user_id"]))
-    counts = pairs.groupBy("converted_date").agg(F.count("*").alias("dau"))
+def streaming_dau(spark: SparkSession, source: str, root: str, available_now: bool = True,
+                  lateness: str | None = None) -> DataFrame:
+    """Daily active users kept up to date from the session feed at ``source``; state under ``root``.
+
+    By default sessions count however late they arrive, so the (day, user)
+    state is kept for every day. With ``lateness`` (for example ``"3 days"``)
+    a watermark on session_start lets Spark drop the state of days older than
+    that, and sessions arriving later than the bound are ignored.
+    """
+    feed = read_feed(spark, source, SESSION_SCHEMA).filter(F.col("user_id").isNotNull())
+    pairs = feed.select(F.to_date("session_start").alias("converted_date"), "user_id")
+    if lateness:
+        # Watermarks need a zoned timestamp; the day's midnight serves as event
+        # time and is part of every key, so a whole day's state is dropped once
+        # it is older than the bound. The day itself stays the wall-clock date.
+        pairs = (pairs.withColumn("_day", F.col("converted_date").cast("timestamp"))
+                 .withWatermark("_day", lateness)
+                 .dropDuplicates(["_day", "converted_date", "user_id"]))
+        counts = pairs.groupBy("_day", "converted_date").agg(F.count("*").alias("dau")).drop("_day")
+    else:
+        counts = (pairs.dropDuplicates(["converted_date", "user_id"])
+                  .groupBy("converted_date").agg(F.count("*").alias("dau")))
     out = f"{root}/dau"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
