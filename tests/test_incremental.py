@@ -122,3 +122,18 @@ def test_late_purchase_raises_amount_at_same_alert_time(spark, scratch_dir):
         .coalesce(1).write.parquet(f"{feed}/b")
     r = feeds.streaming_spend_alerts(spark, f"{feed}/*", root).collect()
     assert len(r) == 1 and r[0]["alert_time"] == base and r[0]["window_amount"] == decimal.Decimal("150.00")
+
+
+def test_streaming_dau_restart_matches_batch(spark, scratch_dir):
+    from playerlens.operators import activity
+
+    sessions = read_table(spark, data_dir("odd"), "play_sessions")
+    feed = f"{scratch_dir}/sessions_feed"
+    halves = sessions.randomSplit([0.5, 0.5], seed=3)
+    root = f"{scratch_dir}/dau_state"
+    halves[0].coalesce(1).write.parquet(f"{feed}/part1")
+    feeds.streaming_dau(spark, f"{feed}/*", root)
+    halves[1].coalesce(1).write.parquet(f"{feed}/part2")
+    got = feeds.streaming_dau(spark, f"{feed}/*", root)
+    assert _sorted(got) == _sorted(activity.dau(sessions))
+    assert _sorted(feeds.streaming_dau(spark, f"{feed}/*", root)) == _sorted(got)
