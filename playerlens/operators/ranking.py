@@ -4,11 +4,13 @@
 whole table, both funnel every row through one task. Instead rows are range
 partitioned on the ordering key (Spark samples the key to balance the
 ranges), sorted inside each partition, and numbered locally. A small table of
-per-partition counts - one row per partition and group, so its size is set by
-the partition count, not by the data - is prefix-summed and broadcast to turn
-local numbers into global 0-based ranks. The ordering key must end in a
-unique tie-breaker so that heavy ties (nulls, zeros) still spread over many
-partitions and the numbering is reproducible when a task is retried.
+counts per partition (and per group within a partition) is prefix-summed and
+joined back to turn local numbers into global 0-based ranks. Without groups
+that table has one row per partition, a size set by the partition count, and
+is broadcast; with groups it also grows with the number of groups, so
+adaptive execution picks the join from its actual size. The ordering key must
+end in a unique tie-breaker so that heavy ties (nulls, zeros) still spread
+over many partitions and the numbering is reproducible when a task is retried.
 """
 
 from __future__ import annotations
@@ -49,7 +51,12 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], groups: Sequence[str
                .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(join_keys)],
                        "_first", "_offset", "_n"))
     cond = [local[k].eqNullSafe(offsets[f"_k{i}"]) for i, k in enumerate(join_keys)]
-    return (local.join(F.broadcast(offsets), cond)
+    # Without groups the offsets table has one row per partition, a size set by
+    # ``partitions``, so it is always broadcast. With groups it also grows with
+    # the number of groups, so adaptive execution decides from its actual size
+    # and falls back to a sort-merge join.
+    side = offsets if groups else F.broadcast(offsets)
+    return (local.join(side, cond)
             .withColumn("_rank", F.col("_offset") + F.col("_pos") - F.col("_first"))
             .drop(*[f"_k{i}" for i in range(len(join_keys))], "_first", "_offset", "_pid", "_pos"))
 
