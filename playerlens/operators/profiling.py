@@ -119,13 +119,14 @@ def approx_amount_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFra
             .select("event_type", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75")))
 
 
-def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def profile_tables(spark: SparkSession, tables: dict[str, DataFrame], landing: DataFrame | None = None) -> DataFrame:
     """The exploratory profile in one long table: (section, subject, metric, value, detail).
 
-    Sections: ``column_type`` (detail = type), ``missing`` (value = nulls),
-    ``describe`` and ``describe_by`` (one row per statistic), ``daily_users``
-    (value = distinct players per day). Session and landing time columns are
-    already typed in storage, so no coercion is needed here.
+    Sections: ``coerce_temporal`` (with ``landing``: landed session lines, and
+    how many start and end values do not parse as times), ``column_type``
+    (detail = type), ``missing`` (value = nulls), ``describe`` and
+    ``describe_by`` (one row per statistic) and ``daily_users`` (value =
+    distinct players per day). The stored tables are already typed.
     """
     s, e = tables["play_sessions"], tables["wallet_events"]
     types = column_types(spark, tables).select(
@@ -150,7 +151,18 @@ def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
                           F.col("converted_date").cast("string").alias("subject"),
                           F.lit("unique_users").alias("metric"), F.col("dau").cast("double").alias("value"),
                           F.lit(None).cast("string").alias("detail"))
-    return types.unionByName(missing).unionByName(desc_long).unionByName(by_long).unionByName(users)
+    out = types.unionByName(missing).unionByName(desc_long).unionByName(by_long).unionByName(users)
+    if landing is not None:
+        from playerlens.sources.landing import coerce_temporal
+        coerced = coerce_temporal(landing).agg(
+            F.count("*").alias("lines"),
+            F.count_if(F.col("session_start").isNull()).alias("start_unparsed"),
+            F.count_if(F.col("session_end").isNull()).alias("end_unparsed"))
+        long = coerced.unpivot([], ["lines", "start_unparsed", "end_unparsed"], "metric", "value").select(
+            F.lit("coerce_temporal").alias("section"), F.lit("sessions.csv").alias("subject"), "metric",
+            F.col("value").cast("double").alias("value"), F.lit(None).cast("string").alias("detail"))
+        out = long.unionByName(out)
+    return out
 
 
 # --- DuckDB check statements ---------------------------------------------------

@@ -251,7 +251,8 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.profile_tables(spark, _t(spark, folder).entity_tables())
+    t = _t(spark, folder)
+    return profiling.profile_tables(spark, t.entity_tables(), landing=t.landing_lines)
 
 
 # segmentation ------------------------------------------------------------------

@@ -180,3 +180,14 @@ def test_approximate_describe_is_close(spark):
 def cleaning_rows(e):
     from playerlens.operators.cleaning import event_rows
     return event_rows(e)
+
+
+def test_profile_sections(spark):
+    from playerlens.plans import jobs
+    from tests.conftest import data_dir
+
+    rows = jobs.profile_tables(spark, data_dir("sf0.001")).collect()
+    sections = {r["section"] for r in rows}
+    assert sections == {"coerce_temporal", "column_type", "missing", "describe", "describe_by", "daily_users"}
+    lines = [r["value"] for r in rows if r["section"] == "coerce_temporal" and r["metric"] == "lines"][0]
+    assert lines > 0
