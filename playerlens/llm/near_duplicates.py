@@ -11,8 +11,9 @@ stay linear in the number of documents:
 2. Documents with equal sets are represented by the smallest id.
 3. In every band bucket the smallest id is compared with all others; sketches
    discard the hopeless pairs and the full shingle sets decide the rest.
-4. Buckets that still hold more than one group after that are compared across
-   the groups, in blocks of bounded size, again by sketch and then by full set.
+4. In buckets that still hold more than one group after that, the groups are
+   compared with each other, in blocks of bounded size, again by sketch and then
+   by full set, until they are joined or known to be apart.
 5. Links are contracted to connected components.
 """
 
@@ -36,7 +37,7 @@ BANDS, ROWS = 32, 4  # a pair at similarity 0.75 shares no bucket with probabili
 SAMPLES = 256  # MinHash samples folded into a sketch; the bands use the first BANDS * ROWS
 SKETCH_BITS = 1024
 SLACK = 0.13  # over four standard errors of a sketch's estimate at the threshold
-BLOCK = 4096  # documents of one bucket compared in one group
+BLOCK = 2048  # documents of one bucket compared in one group
 
 _RNG = np.random.default_rng(20)
 _XOR = _RNG.integers(0, 2**32, SAMPLES, dtype=np.uint32)
@@ -141,12 +142,16 @@ def _differing_bits(a: Column, b: Column) -> Column:
     return F.aggregate(bits, F.lit(0), lambda total, x: total + x)
 
 
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, shingles`` of the documents that ``ids`` names."""
+    return written(docs.join(ids, "id", "left_semi").select("id", F.col("text").cast("binary")).mapInArrow(
+        _sets, "id long, shingles array<long>"), "shingle-sets")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the similarity."""
     pairs = written(pairs, "pairs")
-    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = written(docs.join(named, "id", "left_semi").select("id", F.col("text").cast("binary")).mapInArrow(
-        _sets, "id long, shingles array<long>"), "shingle-sets")
+    sets = shingle_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -156,12 +161,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _across_groups(rows: pd.DataFrame) -> pd.DataFrame:
-    """Promising pairs of one block of a bucket whose ends lie in different groups.
+def _join_groups(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between different groups that meet in one block of a bucket.
 
-    A pair that meets in several bands is given out in the first of them only.
+    Groups found to be linked count as one from then on, so at most one link
+    fewer than there are groups is given out. A pair that meets in several
+    bands is compared in the first of them only.
     """
-    ids, groups, halves = rows["id"].to_numpy(), rows["component"].to_numpy(), rows["block"].to_numpy()
+    ids, halves, sets = rows["id"].to_numpy(), rows["block"].to_numpy(), rows["shingles"].to_numpy()
+    group = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
     sketches = np.stack(rows["sketch"].to_numpy()).view(np.uint64)
     keys = np.stack(rows["keys"].to_numpy())
     band = int(np.argmax(keys[0] == rows["key"].iloc[0]))
@@ -169,12 +177,16 @@ def _across_groups(rows: pd.DataFrame) -> pd.DataFrame:
     two = rows["low"].iloc[0] != rows["high"].iloc[0]
     found = []
     for i in range(len(ids) - 1):
-        others = np.flatnonzero((groups[i + 1:] != groups[i]) & (not two or halves[i + 1:] != halves[i])) + i + 1
-        near = others[np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1) <= most]
-        near = near[~(keys[near, :band] == keys[i, :band]).any(axis=1)]
-        found.append(np.stack([np.maximum(ids[near], ids[i]), np.minimum(ids[near], ids[i])], axis=1))
-    found = np.concatenate(found) if found else np.empty((0, 2), np.int64)
-    return pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
+        others = np.flatnonzero((group[i + 1:] != group[i]) & (not two or halves[i + 1:] != halves[i])) + i + 1
+        differing = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1)
+        near = others[np.argsort(differing, kind="stable")][:np.count_nonzero(differing <= most)]
+        for j in near[~(keys[near, :band] == keys[i, :band]).any(axis=1)].tolist():
+            if group[j] != group[i]:
+                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * shared >= SIMILARITY * (len(sets[i]) + len(sets[j]) - shared):
+                    found.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+                    group[group == group[j]] = group[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -209,13 +221,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     mixed = open_members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     blocks = F.ceil(F.col("n") / BLOCK)
     block = F.pmod(F.xxhash64("id"), blocks)
-    across = (open_members.join(mixed.select("key"), "key", "left_semi")
-              .withColumn("block", block)
+    mixed_members = written(open_members.join(mixed.select("key"), "key", "left_semi"), "mixed-buckets")
+    sets = shingle_sets(docs, mixed_members.select("id").distinct())
+    across = (mixed_members.withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
               .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-              .join(originals, "id")
-              .groupBy("key", "low", "high").applyInPandas(_across_groups, "a long, b long"))
-    links = links.union(confirmed(across, docs))
+              .join(originals.join(sets, "id"), "id")
+              .groupBy("key", "low", "high").applyInPandas(_join_groups, "a long, b long"))
+    links = links.union(across)
     components = written(connected_components(links), "components")
 
     of_copies = distinct.select(F.col("digest"), F.col("id").alias("first"))
