@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playerlens.llm import decontamination, language, line_dedup, near_duplicates, packing
 from playerlens.llm.jobs import is_held_out
+from playerlens.llm.selection import without_ids
 from playerlens.llm.storage import written
 from playerlens.sources.tables import read_table
 
@@ -22,7 +23,7 @@ def keep_language_text(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     """Drop the documents in which no language can be made out: null texts and texts without a letter."""
     found = language.identify(docs, *language.learn(docs.filter(~is_held_out())))
     rejected = found.filter(F.col("lang_pred") == language.UNDETERMINED).select(F.col("id").alias("doc_id"))
-    return docs.join(written(rejected, "no-language"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, written(rejected, "no-language"))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     dropped = near_duplicates.near_duplicates(docs).filter(~F.col("kept")).select(F.col("id").alias("doc_id"))
-    return docs.join(written(dropped, "duplicates"), "doc_id", "left_anti").select(docs.columns)
+    return without_ids(docs, written(dropped, "duplicates"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,16 +9,15 @@ occur in the benchmark, and a hit compares the words themselves, so it is exact.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playerlens.llm.storage import written
-
 WINDOW = 10
 BLOCK_WORDS = 5_000_000  # benchmark words broadcast at once
 
@@ -72,6 +71,10 @@ def _scan(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.Re
              pa.array(items, pa.list_(pa.string()))], ["id", "n_words", "hits", "items"])
 
 
+def _items(benchmark: DataFrame, item_id: str, item_text: str) -> DataFrame:
+    return benchmark.select(F.col(item_id).cast("string"), F.col(item_text).cast("binary")).dropna()
+
+
 def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str, list[bytes]]]]:
     block, size = [], 0
     for item, text in benchmark.toLocalIterator():
@@ -95,7 +98,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id
     to be unique.
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    benchmark = benchmark.select(F.col(item_id).cast("string"), F.col(item_text).cast("binary")).dropna()
+    benchmark = _items(benchmark, item_id, item_text)
     schema = "id long, n_words long, hits array<long>, items array<string>"
 
     def scanned(block: list) -> DataFrame:
@@ -123,28 +126,39 @@ def _without_words(text: bytes, hits: list[int]) -> str:
     return b"".join([*left, text[at:]]).decode("utf-8", "replace")
 
 
-def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.0, id: str = "doc_id",
-                          text: str = "text", **options: object) -> DataFrame:
-    """``docs`` without benchmark text, with the same columns.
+def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, max_share: float = 0.0, text: str = "text",
+                          item_id: str = "item_id", item_text: str = "text", window: int = WINDOW,
+                          block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``docs`` without benchmark text, with the same columns, in one pass and without a shuffle.
 
     Documents of which more than ``max_share`` of the words are benchmark text
     are removed; the others lose the benchmark passages and keep the rest. With
-    the default every document that holds a passage goes. Further options are
-    those of ``find_benchmark_text``. Rows with a null id or text stay.
+    the default every document that holds a passage goes. Null texts stay.
     """
-    found = find_benchmark_text(docs, benchmark, id, text, **options).filter(F.size("hits") > 0)
-    found = written(found.select(F.col("id").alias(id), (F.size("hits") / F.col("n_words")).alias("share"), "hits"), "benchmark-hits")
-    clean = docs.join(found.select(id), id, "left_anti").select(docs.columns)
-    if max_share <= 0:
-        return clean
-    rows = docs.select(F.col(id), F.struct("*").alias("row")).join(found.filter(F.col("share") <= max_share), id)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [_without_words(x.as_py(), hits.as_py()) for x, hits in zip(batch.column(1), batch.column(2))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
-
-    row_type = docs.select(F.struct("*").alias("row")).schema["row"].dataType.simpleString()
-    left = rows.select("row", F.col(f"row.{text}").cast("binary").alias("text"), "hits").mapInArrow(
-        cut, f"row {row_type}, text string")
-    return clean.union(left.select(*[F.col("text") if c == text else F.col("row")[c].alias(c) for c in docs.columns]))
+
+    def finder(block: list) -> Callable[[Column], Column]:
+        sent = docs.sparkSession.sparkContext.broadcast(Windows(block, window))
+
+        @F.pandas_udf("array<long>")
+        def hits(texts: pd.Series) -> pd.Series:
+            return pd.Series([sent.value.hits(words_of(x))[0] for x in texts], dtype=object)
+
+        return hits
+
+    @F.pandas_udf("string")
+    def rest(texts: pd.Series, hits: pd.Series) -> pd.Series:
+        short = lambda x, found: len(found) <= max_share * len(words_of(x))
+        return pd.Series([_without_words(x, found.tolist()) if len(found) and short(x, found) else None
+                          for x, found in zip(texts, hits)], dtype=object)
+
+    found = F.array().cast("array<long>")
+    source = F.col("row")[text].cast("binary")
+    for block in _blocks(_items(benchmark, item_id, item_text), block_words):
+        found = F.array_union(found, finder(block)(source))
+    rows = docs.select(F.struct("*").alias("row")).withColumn("hits", F.array_sort(found))
+    clean = F.size("hits") == 0
+    if max_share > 0:
+        rows = rows.withColumn("rest", F.when(clean, F.col("row")[text]).otherwise(rest(source, "hits")))
+        rows = rows.filter(clean | F.col("rest").isNotNull())
+        return rows.select(*[F.col("rest" if c == text else f"row.`{c}`").alias(c) for c in docs.columns])
+    return rows.filter(clean).select("row.*")

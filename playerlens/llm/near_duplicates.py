@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.llm.components import connected_components
+from playerlens.llm.selection import with_ids
 from playerlens.llm.storage import written
 
 SHINGLE_WORDS = 5
@@ -144,14 +145,14 @@ def _differing_bits(a: Column, b: Column) -> Column:
 
 def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``id, shingles`` of the documents that ``ids`` names."""
-    return written(docs.join(ids, "id", "left_semi").select("id", F.col("text").cast("binary")).mapInArrow(
+    return written(with_ids(docs, ids, "id").select("id", F.col("text").cast("binary")).mapInArrow(
         _sets, "id long, shingles array<long>"), "shingle-sets")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the similarity."""
     pairs = written(pairs, "pairs")
-    sets = shingle_sets(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    sets = shingle_sets(docs, written(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "ids"))
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -222,7 +223,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     blocks = F.ceil(F.col("n") / BLOCK)
     block = F.pmod(F.xxhash64("id"), blocks)
     mixed_members = written(open_members.join(mixed.select("key"), "key", "left_semi"), "mixed-buckets")
-    sets = shingle_sets(docs, mixed_members.select("id").distinct())
+    sets = shingle_sets(docs, written(mixed_members.select("id").distinct(), "ids"))
     across = (mixed_members.withColumn("block", block)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
               .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
