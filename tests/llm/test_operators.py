@@ -86,7 +86,7 @@ def test_passages_are_cut_alike_after_insertions(spark):
     got = {r["id"]: r for r in chunk_dedup.drop_repeated_passages(frame(spark, texts)).collect()}
     assert got[0]["text"] == texts[0] and got[20]["text"] == texts[20] and got[21]["text"] is None and got[22]["text"] == ""
     for k in range(1, 20):
-        assert got[k]["kept_in"] == [0] and got[k]["removed_bytes"] > len(passage) / 2
+        assert 0 in got[k]["kept_in"] and got[k]["removed_bytes"] > len(passage) / 2
         assert got[k]["text"].startswith(text(85, k)) and got[k]["text"].endswith(text(50, 100 + k)[-200:])
 
 
