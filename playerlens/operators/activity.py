@@ -163,8 +163,8 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
     """Per calendar day, the most sessions in progress at one instant.
 
     A session is in progress on ``[start, end)``. The sweep runs in parallel
-    per minute: each minute's events are ordered (ends before starts at equal
-    instants) and summed locally, and the number already in progress when a
+    per minute: the changes of each instant are summed, ordered and added up
+    locally, and the number already in progress when a
     minute or day begins comes from prefix sums over the small per-minute and
     per-day tables. No step orders all sessions in one partition.
     """
@@ -173,8 +173,9 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
     edges = valid.select(F.explode(F.array(
         F.struct(F.col("session_start").alias("t"), F.lit(1).alias("delta")),
         F.struct(F.col("session_end").alias("t"), F.lit(-1).alias("delta")))).alias("e")).select("e.*")
+    edges = edges.groupBy("t").agg(F.sum("delta").alias("delta"))  # all changes of an instant count at once
     edges = edges.withColumn("minute", F.date_trunc("minute", "t")).withColumn("day", F.to_date("t"))
-    w_in = (Window.partitionBy("minute").orderBy("t", "delta")
+    w_in = (Window.partitionBy("minute").orderBy("t")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     minutes = (edges.withColumn("run", F.sum("delta").over(w_in))
                .groupBy("minute", "day")
@@ -327,8 +328,9 @@ WHERE st.sd <> 0 AND abs((CAST(d.r AS DOUBLE) - st.mu) / st.sd) >= 3"""
 PEAK_CONCURRENCY_SQL = _S + """,
 v AS (SELECT session_start, session_end FROM s_base
       WHERE session_end IS NOT NULL AND session_end >= session_start),
-ev AS (SELECT session_start AS t, 1 AS delta FROM v UNION ALL SELECT session_end, -1 FROM v),
-run AS (SELECT t, sum(delta) OVER (ORDER BY t, delta ROWS UNBOUNDED PRECEDING) AS n FROM ev),
+ev AS (SELECT t, sum(delta) AS delta
+       FROM (SELECT session_start AS t, 1 AS delta FROM v UNION ALL SELECT session_end, -1 FROM v) GROUP BY t),
+run AS (SELECT t, sum(delta) OVER (ORDER BY t ROWS UNBOUNDED PRECEDING) AS n FROM ev),
 days AS (SELECT CAST(unnest(generate_series(CAST(min(t) AS DATE), CAST(max(t) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
          FROM ev),
 at_midnight AS (SELECT d.day, (SELECT coalesce(sum(delta), 0) FROM ev WHERE ev.t <= CAST(d.day AS TIMESTAMP)) AS n

@@ -15,11 +15,14 @@ over many partitions and the numbering is reproducible when a task is retried.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playerlens.session import checkpoint_root
+
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -42,6 +45,10 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], groups: Sequence[str
              .withColumn("_pid", F.spark_partition_id())
              .withColumn("_pos", F.monotonically_increasing_id()
                          - F.col("_pid").cast("long") * F.lit(_PARTITION_SHIFT)))
+    # Range boundaries are sampled anew for every shuffle, so the numbered rows are written once and read by both sides.
+    path = f"{checkpoint_root(spark)}/playerlens/ranks/{uuid.uuid4().hex}"
+    local.write.parquet(path)
+    local = spark.read.schema(local.schema).parquet(path)
     counts = local.groupBy("_pid", *groups).agg(F.count("*").alias("_cnt"), F.min("_pos").alias("_first"))
     by_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
     before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

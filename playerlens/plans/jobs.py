@@ -336,8 +336,13 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.parquet(out)
 
 
-def load_dataset(spark: SparkSession, folder: str, out: str | None = None, overwrite: bool = True) -> DataFrame:
-    """Load the landed drops into typed tables under ``out`` (replacing an earlier load) and report."""
+def load_dataset(spark: SparkSession, folder: str, out: str | None = None, overwrite: bool | None = None) -> DataFrame:
+    """Load the landed drops into typed tables under ``out`` and report.
+
+    Tables already in a given ``out`` are replaced only if ``overwrite`` is set;
+    the default location holds nothing but earlier loads and is replaced.
+    """
+    overwrite = out is None if overwrite is None else overwrite
     out = out or output_path(spark, "load_dataset", folder)
     return landing.load_dataset(spark, _t(spark, folder).landing_lines, out, overwrite=overwrite)
 

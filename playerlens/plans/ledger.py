@@ -7,14 +7,18 @@ stored in an earlier batch. Because batches arrive in received_at order, the
 first stored delivery of an event is its earliest, so the ledger always
 equals "earliest delivery per event_id" over everything applied so far.
 
-Each batch writes its own partition ``batch=<key>`` with overwrite, then
-appends its key to the commit list. Re-applying a batch rewrites the same partition with the same
-rows, so reruns and resumed runs never duplicate. Rows are stored exactly as
-delivered; cleaning is applied when reading (``clean_rows``).
+Nothing stored is ever replaced by pending work: rows are appended, and rows
+that are already stored are left out, so a run stopped at any point can be
+repeated. A batch counts as done while its number of arrivals equals the one
+in the commit list; later arrivals open it again. Micro-batches of a stream,
+which Spark replays unchanged, overwrite their own partition instead. Rows are
+stored exactly as delivered; cleaning is applied when reading (``clean_rows``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -43,15 +47,16 @@ class EventLedger:
         self.rows_path = f"{self.root}/rows"
         self.commits_path = f"{self.root}/commits"
 
-    def committed(self) -> set[str]:
-        done = read_or_none(self.spark, self.commits_path, "batch string")
+    def committed(self) -> dict[str, int]:
+        """The largest number of arrivals that was processed for each batch."""
+        done = read_or_none(self.spark, self.commits_path, "batch string, arrivals long")
         if done is None:
-            return set()
-        return {r["batch"] for r in done.select("batch").distinct().collect()}
+            return {}
+        return {r["batch"]: r["n"] or 0 for r in done.groupBy("batch").agg(F.max("arrivals").alias("n")).collect()}
 
     @staticmethod
     def _unseen(best: DataFrame, prior: DataFrame | None, arrivals: DataFrame) -> DataFrame:
-        """``best`` without event_ids already stored in ``prior``.
+        """``best`` without events of which ``prior`` holds the same or an earlier delivery.
 
         Only stored ids inside the id range of the ``arrivals`` behind
         ``best`` can match (one scan with a partial aggregate); stored
@@ -63,12 +68,14 @@ class EventLedger:
         lo, hi = arrivals.agg(F.min("event_id"), F.max("event_id")).first()
         if lo is None:
             return best
-        seen = prior.select("event_id").filter(F.col("event_id").between(lo, hi))
-        return best.join(seen, "event_id", "left_anti")
-
-    def _commit(self, keys: list[str]) -> None:
-        """Record ``keys`` as committed (appending; a repeated key is harmless)."""
-        (self.spark.createDataFrame([(k,) for k in keys], "batch string").coalesce(1)
+        seen = prior.filter(F.col("event_id").between(lo, hi)).select(
+            F.col("event_id").alias("seen_id"), F.col("received_at").alias("seen_at"))
+        return best.join(seen, (F.col("event_id") == F.col("seen_id")) & (F.col("seen_at") <= F.col("received_at")),
+                         "left_anti")
+
+    def _commit(self, arrivals: dict[str, int]) -> None:
+        """Record how many arrivals of each batch were processed (a repeated record is harmless)."""
+        (self.spark.createDataFrame(list(arrivals.items()), "batch string, arrivals long").coalesce(1)
          .write.mode("append").parquet(self.commits_path))
 
     def rows(self, before: str | None = None) -> DataFrame | None:
@@ -80,28 +87,30 @@ class EventLedger:
             df = df.filter(F.col("batch") < before)
         return df
 
-    def apply_pending(self, arrivals: DataFrame, key_col: str) -> DataFrame | None:
-        """Apply every batch of ``arrivals`` (batch key in ``key_col``) not yet committed, in one job.
+    def apply_pending(self, arrivals: DataFrame, key_col: str,
+                      refresh: Callable[[DataFrame], None] | None = None) -> None:
+        """Apply every batch of ``arrivals`` (batch key in ``key_col``) that has rows not yet processed.
 
-        Applying batches one after another stores each event under the batch
-        of its earliest delivery, unless an earlier committed batch holds it.
-        That is computed directly - earliest delivery per event_id among the
-        pending batches, minus stored ids - and written with dynamic partition
-        overwrite, so the table equals the batch-by-batch result. Returns the
-        newly stored rows, or None when nothing was pending.
+        The earliest pending delivery of each event is appended unless the same
+        or an earlier one is stored. Then ``refresh`` brings whatever derives
+        from the ledger up to date, given all pending arrivals, and only after
+        that the batches are committed: a stop before then repeats both steps.
+        The batch keys come to the driver; their number is set by the calendar.
         """
+        counts = {r["key"]: r["n"] for r in arrivals.groupBy(F.col(key_col).cast("string").alias("key"))
+                  .agg(F.count("*").alias("n")).collect()}
         done = self.committed()
-        pending = arrivals.filter(~F.col(key_col).isin(*sorted(done))) if done else arrivals
-        keys = sorted(r[0] for r in pending.select(F.col(key_col).cast("string")).distinct().collect())
-        if not keys:
-            return None
+        open_batches = {key: n for key, n in counts.items() if done.get(key) != n}
+        if not open_batches:
+            return
+        pending = arrivals.filter(F.col(key_col).cast("string").isin(*open_batches))
         best = earliest_deliveries(pending.select(*EVENT_COLUMNS, F.col(key_col).cast("string").alias("batch")))
-        best = self._unseen(best, self.rows(), pending)
-        (best.repartition("batch").sortWithinPartitions("event_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.rows_path))
-        self._commit(keys)
-        return self.rows().filter(F.col("batch").isin(*keys)).drop("batch")
+        # Ranges of (batch, event_id) spread a busy day over several tasks and files.
+        (self._unseen(best, self.rows(), pending).repartitionByRange("batch", "event_id")
+         .sortWithinPartitions("batch", "event_id").write.mode("append").partitionBy("batch").parquet(self.rows_path))
+        if refresh:
+            refresh(pending)
+        self._commit(open_batches)
 
     def apply(self, batch: DataFrame, key: str) -> DataFrame:
         """Store the first-seen events of ``batch`` under ``key``; return them as stored."""
@@ -109,5 +118,5 @@ class EventLedger:
         best = self._unseen(best, self.rows(before=key), batch)
         (best.select(*EVENT_COLUMNS).sortWithinPartitions("event_id")
          .write.mode("overwrite").parquet(f"{self.rows_path}/batch={key}"))
-        self._commit([key])
+        self._commit({key: 0})
         return self.spark.read.schema(EVENT_SCHEMA).parquet(f"{self.rows_path}/batch={key}")

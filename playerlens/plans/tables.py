@@ -113,44 +113,51 @@ def _arrivals(events: DataFrame) -> DataFrame:
         "arrival", F.date_format(F.to_date("received_at"), "yyyy-MM-dd"))
 
 
+def _merge(spark: SparkSession, arrivals: DataFrame, root: str) -> EventLedger:
+    """Apply pending arrival days to the ledger of ``root`` and renew the quarantine of those days."""
+    ledger = EventLedger(spark, f"{root}/ledger")
+
+    def quarantine(pending: DataFrame) -> None:
+        days = [r[0] for r in pending.select("arrival").distinct().collect()]
+        unusable = cleaning.classify_wallet_events(ledger.rows()).filter("reason is not null")
+        (unusable.join(ledger.rows().select("event_id", "received_at", "batch"), ["event_id", "received_at"])
+         .filter(F.col("batch").isin(*days))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/quarantine"))
+
+    ledger.apply_pending(arrivals, "arrival", quarantine)
+    return ledger
+
+
 def merge_wallet_events(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
-    """Upsert arrival days into the clean events table keyed by event_id, in day order.
-
-    Days already committed are skipped, so a stopped run resumes after its
-    last committed day and a rerun changes nothing; all pending days are
-    applied in one distributed job (``EventLedger.apply_pending``). Rows with
-    a null user or an unknown type are kept out of the clean table; they stay
-    recorded as seen, so a later re-delivery cannot slip in. Returns the clean
-    table.
+    """Upsert arrival days into the clean events table keyed by event_id.
+
+    Days without new arrivals are skipped; a day that got more is opened again
+    and its new rows are merged. Rows with a null user or an unknown type are
+    kept out of the clean table and written to ``root/quarantine`` with their
+    reason. Returns the clean table.
     """
-    ledger = EventLedger(spark, f"{root}/ledger")
-    ledger.apply_pending(_arrivals(events), "arrival")
-    stored = ledger.rows()
-    return cleaning.dedupe_wallet_events(stored.drop("batch")) if stored is not None else None
+    return cleaning.dedupe_wallet_events(_merge(spark, _arrivals(events), root).rows().drop("batch"))
 
 
-def merge_arrival_day(spark: SparkSession, events: DataFrame, root: str, day: str) -> DataFrame:
-    """Apply a single arrival day (``YYYY-MM-DD``) to the ledger of ``root``; return its new events."""
-    ledger = EventLedger(spark, f"{root}/ledger")
-    return ledger.apply(_arrivals(events).filter(F.col("arrival") == day).drop("arrival"), day)
+def merge_arrival_day(spark: SparkSession, events: DataFrame, root: str, day: str) -> None:
+    """Apply a single arrival day (``YYYY-MM-DD``) to the ledger of ``root``."""
+    _merge(spark, _arrivals(events).filter(F.col("arrival") == day), root)
 
 
 def incremental_daily_money(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
     """Keep the daily deposit and purchase table up to date as arrival days come in.
 
-    Pending arrival days go to the ledger (first deliveries only); the event
-    dates their new events touch - however far back - are recomputed from
-    the ledger, and just those partitions of the daily table are replaced.
-    Committed days are skipped on restart. Returns the daily table.
+    The event dates that pending arrivals touch - however far back - are
+    recomputed from the ledger, and just those partitions of the daily table are
+    replaced, before the arrival days are committed. Returns the daily table.
     """
     ledger = EventLedger(spark, f"{root}/ledger")
-    new = ledger.apply_pending(_arrivals(events), "arrival")
     daily_path = f"{root}/daily_money"
-    if new is not None:
-        refresh_daily_money(ledger, new, daily_path)
-    table = read_or_none(spark, daily_path, "purchases_sum decimal(22,2), deposits_sum decimal(22,2), "
-                                            "purchase_users bigint, depositors bigint, event_date date")
-    return table.select("event_date", "purchases_sum", "deposits_sum", "purchase_users", "depositors")
+    ledger.apply_pending(_arrivals(events), "arrival", lambda pending: refresh_daily_money(ledger, pending, daily_path))
+    schema = "event_date date, purchases_sum decimal(22,2), deposits_sum decimal(22,2), purchase_users bigint, depositors bigint"
+    table = read_or_none(spark, daily_path, schema)
+    columns = ["event_date", "purchases_sum", "deposits_sum", "purchase_users", "depositors"]
+    return (spark.createDataFrame([], schema) if table is None else table).select(*columns)
 
 
 def refresh_daily_money(ledger: EventLedger, new: DataFrame, daily_path: str) -> None:

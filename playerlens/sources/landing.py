@@ -96,7 +96,7 @@ def detect_delimiter(lines: DataFrame) -> DataFrame:
 
 def _field_pattern(d: str) -> str:
     e = re.escape(d) if d != "\t" else "\t"
-    return f'("(?:[^"]|"")*"|[^"{e}]*){e}'
+    return f'("(?:[^"]|"")*+"|[^"{e}]*){e}'
 
 
 def split_fields(text: Column, delimiter: Column) -> tuple[Column, Column]:
@@ -285,8 +285,8 @@ def load_dataset(spark: SparkSession, lines: DataFrame, out: str, overwrite: boo
 # --- DuckDB check statements ---------------------------------------------------
 
 _SQL_DELIMS = [(0, "','"), (1, "';'"), (2, "chr(9)"), (3, "'|'")]
-_SQL_FIELD_PATTERNS = {",": '("(?:[^"]|"")*"|[^",]*),', ";": '("(?:[^"]|"")*"|[^";]*);',
-                       "\t": '("(?:[^"]|"")*"|[^"\t]*)\t', "|": '("(?:[^"]|"")*"|[^"|]*)\\|'}
+_SQL_FIELD_PATTERNS = {",": '("(?:[^"]|"")*+"|[^",]*),', ";": '("(?:[^"]|"")*+"|[^";]*);',
+                       "\t": '("(?:[^"]|"")*+"|[^"\t]*)\t', "|": '("(?:[^"]|"")*+"|[^"|]*)\\|'}
 _SQL_TYPES = {"integer": "BIGINT", "money": "DECIMAL(12,2)", "date": "DATE", "timestamp": "TIMESTAMP"}
 
 
