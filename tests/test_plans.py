@@ -22,8 +22,8 @@ METRICS = [
     "approx_dau", "approx_mau", "approx_session_quantiles", "approx_amount_quantiles", "approx_top_spenders",
     "detect_delimiter", "read_csv_table", "coerce_temporal", "session_length_histogram",
 ]
-# Student's t tails are evaluated by a pandas UDF on one row per test.
-PYTHON_ON_AGGREGATES = {"ab_ttest", "ab_guardrails"}
+# Tail probabilities are evaluated by pandas UDFs on one row per test.
+PYTHON_ON_AGGREGATES = {"ab_srm", "ab_ttest", "ab_guardrails"}
 
 
 def _plan(spark, name: str) -> list[str]:
