@@ -11,13 +11,16 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: wall-clock timestamps are interpreted in UTC,
 # adaptive execution re-plans joins and coalesces shuffle partitions at run
 # time, and skewed join partitions (one account holds a large share of rows)
-# are split.
+# are split. Streaming state, which grows with the number of players, lives on
+# disk.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -58,28 +58,17 @@ def read_feed(spark: SparkSession, path: str, schema: str, max_files: int | None
     return reader.parquet(path)
 
 
-def streaming_dau(spark: SparkSession, source: str, root: str, available_now: bool = True,
-                  lateness: str | None = None) -> DataFrame:
+def streaming_dau(spark: SparkSession, source: str, root: str, available_now: bool = True) -> DataFrame:
     """Daily active users kept up to date from the session feed at ``source``; state under ``root``.
 
-    By default sessions count however late they arrive, so the (day, user)
-    state is kept for every day. With ``lateness`` (for example ``"3 days"``)
-    a watermark on session_start lets Spark drop the state of days older than
-    that, and sessions arriving later than the bound are ignored.
+    Sessions count however late they arrive, so the (day, user) state is kept
+    for every day. ``build_session`` chooses Spark's RocksDB state store, which
+    holds it on disk rather than in executor memory.
     """
     feed = read_feed(spark, source, SESSION_SCHEMA).filter(F.col("user_id").isNotNull())
-    pairs = feed.select(F.to_date("session_start").alias("converted_date"), "user_id")
-    if lateness:
-        # Watermarks need a zoned timestamp; the day's midnight serves as event
-        # time and is part of every key, so a whole day's state is dropped once
-        # it is older than the bound. The day itself stays the wall-clock date.
-        pairs = (pairs.withColumn("_day", F.col("converted_date").cast("timestamp"))
-                 .withWatermark("_day", lateness)
-                 .dropDuplicates(["_day", "converted_date", "user_id"]))
-        counts = pairs.groupBy("_day", "converted_date").agg(F.count("*").alias("dau")).drop("_day")
-    else:
-        counts = (pairs.dropDuplicates(["converted_date", "user_id"])
-                  .groupBy("converted_date").agg(F.count("*").alias("dau")))
+    counts = (feed.select(F.to_date("session_start").alias("converted_date"), "user_id")
+              .dropDuplicates(["converted_date", "user_id"])
+              .groupBy("converted_date").agg(F.count("*").alias("dau")))
     out = f"{root}/dau"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -125,31 +114,47 @@ def streaming_daily_money(spark: SparkSession, source: str, root: str, available
     return table.select("event_date", "purchases_sum", "deposits_sum", "purchase_users", "depositors")
 
 
-def first_spend_alerts(purchase_rows: DataFrame, threshold: float = 100.0) -> DataFrame:
-    """Per user, the earliest purchase time at which purchases in the trailing 7 days reach ``threshold``.
+def trailing_week_spend(purchase_rows: DataFrame) -> DataFrame:
+    """``user_id, event_time, window_amount``: purchases in (t - 7 days, t] at the time t of each purchase.
 
-    The window at instant t covers event times in (t - 7 days, t]; it is a
-    range frame over microseconds, partitioned by user.
+    A player's history is split into blocks of a week. Each block also gets the
+    purchases of the week before, which is as far back as its windows reach, so
+    a very busy account is spread over many tasks.
     """
     # Wall-clock microseconds since 1970-01-01, independent of the session time zone.
     us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_time"))
-    w = Window.partitionBy("user_id").orderBy(us).rangeBetween(-(WEEK_US - 1), 0)
-    scored = purchase_rows.withColumn("window_amount", F.sum("amount").over(w))
-    hits = scored.filter(F.col("window_amount") >= F.lit(threshold).cast(MONEY))
+    instants = purchase_rows.groupBy("user_id", "event_time").agg(F.sum("amount").alias("amount")).withColumn("us", us)
+    week = F.floor(F.col("us") / WEEK_US)
+    blocks = instants.withColumn("week", week).withColumn("block", F.explode(F.array("week", F.col("week") + 1)))
+    w = Window.partitionBy("user_id", "block").orderBy("us").rangeBetween(-(WEEK_US - 1), 0)
+    return (blocks.withColumn("window_amount", F.sum("amount").over(w)).filter("week = block")
+            .select("user_id", "event_time", "window_amount"))
+
+
+def first_alerts(spend: DataFrame, threshold: float) -> DataFrame:
+    """Per user, the earliest row of ``trailing_week_spend`` that reaches ``threshold``."""
+    hits = spend.filter(F.col("window_amount") >= F.lit(threshold).cast(MONEY))
     return hits.groupBy("user_id").agg(
         F.min_by(F.struct("event_time", "window_amount"), "event_time").alias("first")).select(
         "user_id", F.col("first.event_time").alias("alert_time"),
         F.col("first.window_amount").cast(MONEY).alias("window_amount"))
 
 
+def first_spend_alerts(purchase_rows: DataFrame, threshold: float = 100.0) -> DataFrame:
+    """Per user, the earliest purchase time at which purchases in the trailing 7 days reach ``threshold``."""
+    return first_alerts(trailing_week_spend(purchase_rows), threshold)
+
+
 def streaming_spend_alerts(spark: SparkSession, source: str, root: str, threshold: float = 100.0,
                            available_now: bool = True) -> DataFrame:
     """One alert per player: the first time trailing 7-day purchases reach ``threshold``.
 
     A new purchase at time x can only change window totals at instants in
-    [x, x + 7 days), so each micro-batch re-evaluates, for the players it
-    touched, just the purchases in [earliest new - 7 days, latest new + 7
-    days) from the ledger. Every batch keeps its candidate alerts; the
+    [x, x + 7 days), so each micro-batch reads, for the players it touched,
+    just the purchases in [earliest new - 7 days, latest new + 7 days) from the
+    ledger. Instants before a player's earliest new purchase are unchanged, and
+    their windows reach beyond what was read, so they are not judged again.
+    Every batch keeps its candidate alerts; the
     alert is the earliest candidate time, with the amount of the latest batch
     that evaluated that time (late purchases can raise it).
     """
@@ -161,12 +166,14 @@ def streaming_spend_alerts(spark: SparkSession, source: str, root: str, threshol
         if bounds["lo"] is None:
             return
         week = F.expr("INTERVAL 7 DAYS")
+        touched = fresh.groupBy("user_id").agg(F.min("event_time").alias("since"))
         history = (event_rows(ledger.rows().drop("batch"))
                    .filter((F.col("event_type") == "purchase")
                            & (F.col("event_time") >= _wall_clock(bounds["lo"]) - week)
                            & (F.col("event_time") < _wall_clock(bounds["hi"]) + week))
-                   .join(fresh.select("user_id").distinct(), "user_id", "left_semi"))
-        first_spend_alerts(history, threshold).write.mode("overwrite").parquet(f"{out}/batch={key}")
+                   .join(touched, "user_id", "left_semi"))
+        changed = trailing_week_spend(history).join(touched, "user_id").filter("event_time >= since")
+        first_alerts(changed, threshold).write.mode("overwrite").parquet(f"{out}/batch={key}")
 
     _ledger_stream(spark, source, root, on_new, available_now)
     table = read_or_none(spark, out, "user_id bigint, alert_time timestamp_ntz, window_amount decimal(22,2), "

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -124,6 +125,33 @@ def test_late_purchase_raises_amount_at_same_alert_time(spark, scratch_dir):
     assert len(r) == 1 and r[0]["alert_time"] == base and r[0]["window_amount"] == decimal.Decimal("150.00")
 
 
+def test_later_purchase_leaves_an_earlier_alert_alone(spark, scratch_dir):
+    base = dt.datetime(2026, 4, 10, 12)
+    feed, root = f"{scratch_dir}/alerts_feed3", f"{scratch_dir}/alerts_state3"
+
+    def deliver(name, *purchases):  # made-up purchases of one player: day and amount
+        rows = [(day, 7, base + dt.timedelta(days=day), "purchase", decimal.Decimal(amount), base + dt.timedelta(days=day))
+                for day, amount in purchases]
+        spark.createDataFrame(rows, feeds.WALLET_SCHEMA).coalesce(1).write.parquet(f"{feed}/{name}")
+        return [tuple(r) for r in feeds.streaming_spend_alerts(spark, f"{feed}/*", root).collect()]
+
+    alert = [(7, base + dt.timedelta(days=4), decimal.Decimal("170.00"))]
+    assert deliver("a", (0, "60.00"), (4, "110.00")) == alert
+    assert deliver("b", (9, "5.00")) == alert
+
+
+def test_trailing_week_spend_matches_brute_force(spark):
+    # made-up purchases: a busy player over ten weeks, with equal times and steps of exactly seven days
+    rng = random.Random(5)
+    start, week = dt.datetime(2026, 1, 1), dt.timedelta(days=7)
+    rows = [(1, start + dt.timedelta(hours=12 * rng.randrange(140)), decimal.Decimal(rng.randrange(1, 900))) for _ in range(300)]
+    rows += [(2, start + k * week, decimal.Decimal(10)) for k in range(5)] + [(2, start, None)]
+    got = feeds.trailing_week_spend(spark.createDataFrame(rows, "user_id long, event_time timestamp_ntz, amount decimal(12,2)"))
+    expected = {(u, t): sum(a for v, s, a in rows if v == u and a is not None and t - week < s <= t) for u, t, _ in rows}
+    found = [tuple(r) for r in got.collect()]
+    assert len(found) == len(expected) and {(u, t): a for u, t, a in found} == expected
+
+
 def test_streaming_dau_restart_matches_batch(spark, scratch_dir):
     from playerlens.operators import activity
 

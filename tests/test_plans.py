@@ -22,8 +22,8 @@ METRICS = [
     "approx_dau", "approx_mau", "approx_session_quantiles", "approx_amount_quantiles", "approx_top_spenders",
     "detect_delimiter", "read_csv_table", "coerce_temporal", "session_length_histogram",
 ]
-# Tail probabilities are evaluated by pandas UDFs on one row per test.
-PYTHON_ON_AGGREGATES = {"ab_srm", "ab_ttest", "ab_guardrails"}
+# Tail probabilities are evaluated by pandas UDFs on one row per test, bootstrap counts drawn per arm and distinct spend.
+PYTHON_ON_AGGREGATES = {"ab_srm", "ab_ttest", "ab_guardrails", "ab_bootstrap_ci"}
 
 
 def _plan(spark, name: str) -> list[str]:
@@ -41,7 +41,7 @@ def test_plan_shape(spark, name):
     python = [l for l in lines if re.search(r"ArrowEvalPython|BatchEvalPython|InPandas", l)]
     if name in PYTHON_ON_AGGREGATES:
         for i, l in enumerate(lines):
-            if "ArrowEvalPython" in l:
+            if l in python:
                 below = [_op(x) for x in lines[i + 1:i + 8]]
                 assert any(op.endswith("Aggregate") or op == "SortMergeJoin" or op.startswith("Broadcast")
                            for op in below), below
