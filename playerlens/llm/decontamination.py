@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,17 +138,18 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, max_share: floa
     def finder(block: list) -> Callable[[Column], Column]:
         sent = docs.sparkSession.sparkContext.broadcast(Windows(block, window))
 
-        @F.pandas_udf("array<long>")
-        def hits(texts: pd.Series) -> pd.Series:
-            return pd.Series([sent.value.hits(words_of(x))[0] for x in texts], dtype=object)
+        @F.arrow_udf("array<long>")
+        def hits(texts: pa.Array) -> pa.Array:
+            return pa.array([sent.value.hits(words_of(x.as_py()))[0] for x in texts], pa.list_(pa.int64()))
 
         return hits
 
-    @F.pandas_udf("string")
-    def rest(texts: pd.Series, hits: pd.Series) -> pd.Series:
-        short = lambda x, found: len(found) <= max_share * len(words_of(x))
-        return pd.Series([_without_words(x, found.tolist()) if len(found) and short(x, found) else None
-                          for x, found in zip(texts, hits)], dtype=object)
+    def remainder(text: bytes | None, hits: list[int]) -> str | None:
+        return _without_words(text, hits) if hits and len(hits) <= max_share * len(words_of(text)) else None
+
+    @F.arrow_udf("string")
+    def rest(texts: pa.Array, hits: pa.Array) -> pa.Array:
+        return pa.array([remainder(x.as_py(), found.as_py()) for x, found in zip(texts, hits)], pa.string())
 
     found = F.array().cast("array<long>")
     source = F.col("row")[text].cast("binary")
