@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from playerlens.llm.storage import written
 
-MAX_RATIO = 0.1
+# Each page template has its own frame: with a dozen templates in use, a frame is on a twelfth of the pages or fewer.
+MAX_RATIO = 0.05
 MIN_PAGES = 5  # pages that must share a line before it can be boilerplate
 MAX_LOSS = 0.5  # share of a page's characters that may be removed as boilerplate
 

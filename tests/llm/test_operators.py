@@ -80,6 +80,13 @@ def test_boilerplate_is_judged_by_site(spark):
     assert tuple(got[0][2:]) == (2, 1, 1) and tuple(got[12][2:]) == (1, 1, 0)
 
 
+def test_frames_of_a_site_with_many_templates_are_dropped(spark):
+    own = [text(30, k) for k in range(72)]
+    texts = [f"Section {k % 12} | Home\n{t}" for k, t in enumerate(own)]  # each frame is on 6 of 72 pages
+    got = line_dedup.drop_boilerplate(frame(spark, texts)).orderBy("row.doc_id").select("text").collect()
+    assert [r["text"] for r in got] == own
+
+
 def test_passages_are_cut_alike_after_insertions(spark):
     passage = text(60, 7)
     texts = [f"{text(90, k)} {text(k, 700 + k)} {passage} {text(50, 100 + k)}" for k in range(20)] + [text(200, 300), None, "", "kurz"]
