@@ -1,10 +1,11 @@
 """Removal of boilerplate lines, judged against the pages of the same site.
 
 A line that stands on more than ``max_ratio`` of a site's pages is part of the
-site's frame (navigation, notices), not of any page's content. Line counts are
-combined before the shuffle, so neither a busy site nor a frequent line ends up
-in one task; texts are never shuffled as long as the list of boilerplate lines
-is small enough to broadcast.
+site's frame (navigation, notices), not of any page's content. Pages with the
+same text count as one, so a page that was copied often does not pass for a
+frame. Line counts are combined before the shuffle, so neither a busy site nor a
+frequent line ends up in one task; texts are never shuffled as long as the list
+of boilerplate lines is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ from playerlens.llm.storage import written
 
 # Each page template has its own frame: with a dozen templates in use, a frame is on a twelfth of the pages or fewer.
 MAX_RATIO = 0.05
-MIN_PAGES = 5  # pages that must share a line before it can be boilerplate
-MAX_LOSS = 0.5  # share of a page's characters that may be removed as boilerplate
+MIN_PAGES = 5  # different pages that must share a line before it can be boilerplate
 
 
 def _line_hash(line: Column) -> Column:
@@ -27,26 +27,28 @@ def _line_hash(line: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """``site, lines``: hashes of each site's boilerplate lines, from ``docs`` (``site``, ``text``).
 
-    A site has at most (mean lines per page) / ``max_ratio`` such lines.
+    Only different texts count as pages. A site has at most (mean lines per
+    page) / ``max_ratio`` such lines.
     """
-    pages = docs.filter("site is not null")
-    per_site = pages.groupBy("site").agg(F.count("*").alias("pages"))
     lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _line_hash))
-    counts = (pages.select("site", F.explode(lines).alias("line"))
+    pages = written(docs.filter("site is not null and text is not null")
+                    .select("site", F.xxhash64("text").alias("digest"), lines.alias("lines"))
+                    .dropDuplicates(["site", "digest"]).select("site", "lines"), "distinct-pages")
+    per_site = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    counts = (pages.select("site", F.explode("lines").alias("line"))
               .groupBy("site", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= min_pages))
     return (counts.join(per_site, "site").filter(F.col("n") > max_ratio * F.col("pages"))
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = MAX_RATIO,
-                     min_pages: int = MIN_PAGES, max_loss: float = MAX_LOSS) -> DataFrame:
+                     min_pages: int = MIN_PAGES) -> DataFrame:
     """``row, text, n_lines, n_boilerplate, n_dropped`` for every row of ``docs``.
 
     ``row`` holds the input row unchanged, so any column names are safe;
-    ``text`` is the text without its boilerplate lines and the counts are of
-    lines that are not blank. Where more than ``max_loss`` of the characters
-    would go, the page is a copy of other pages rather than content in a frame:
-    it keeps its text, for document de-duplication to judge. Pages without a
+    ``text`` is the text without its boilerplate lines, however much of the page
+    they make up, and the counts are of lines that are not blank. All
+    boilerplate lines are dropped, so the last two counts agree. Pages without a
     site and null texts pass unchanged.
     """
     pages = docs.select(F.struct("*").alias("row"), F.col(site).alias("site"), F.col(text).alias("text"))
@@ -55,11 +57,9 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", text: str = "text",
         "row", "text", F.split("text", "\n").alias("lines"), "frame")
     lines = lines.withColumn("found", F.array_intersect(F.transform("lines", _line_hash), "frame"))
     plain = lambda x: ~F.coalesce(F.array_contains(F.col("found"), _line_hash(x)), F.lit(False)) | (F.trim(x) == "")
-    left = lines.withColumn("left", F.filter("lines", plain)).withColumn("rest", F.array_join("left", "\n"))
-    whole = F.size("left") == F.size("lines")
-    copy = F.length(F.trim("rest")) < (1 - max_loss) * F.length("text")
+    left = lines.withColumn("left", F.filter("lines", plain))
     filled = lambda name: F.coalesce(F.size(F.filter(name, lambda x: F.trim(x) != "")), F.lit(0))
-    counted = left.select("row", F.when(whole | copy, F.col("text")).otherwise(F.col("rest")).alias("text"),
-                          filled("lines").alias("n_lines"), filled("left").alias("n_left"), copy.alias("copy"))
-    return counted.select("row", "text", "n_lines", (F.col("n_lines") - F.col("n_left")).alias("n_boilerplate"),
-                          F.when(F.col("copy"), 0).otherwise(F.col("n_lines") - F.col("n_left")).alias("n_dropped"))
+    counted = left.select("row", F.array_join("left", "\n").alias("text"), filled("lines").alias("n_lines"),
+                          filled("left").alias("n_left"))
+    dropped = F.col("n_lines") - F.col("n_left")
+    return counted.select("row", "text", "n_lines", dropped.alias("n_boilerplate"), dropped.alias("n_dropped"))

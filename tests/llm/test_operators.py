@@ -77,7 +77,7 @@ def test_boilerplate_is_judged_by_site(spark):
         "row.doc_id", "text", "n_lines", "n_boilerplate", "n_dropped").collect()}
     assert [got[k]["text"] for k in range(10)] == [text(30, k) for k in range(10)]
     assert all(got[k]["text"] == texts[k] for k in range(10, 22))  # too few pages; whole copies; null; no site
-    assert tuple(got[0][2:]) == (2, 1, 1) and tuple(got[12][2:]) == (1, 1, 0)
+    assert tuple(got[0][2:]) == (2, 1, 1) and tuple(got[12][2:]) == (1, 0, 0)  # copies of one page are no frame
 
 
 def test_frames_of_a_site_with_many_templates_are_dropped(spark):
@@ -87,6 +87,14 @@ def test_frames_of_a_site_with_many_templates_are_dropped(spark):
     assert [r["text"] for r in got] == own
 
 
+def test_short_pages_lose_a_large_frame_and_copies_stay_whole(spark):
+    menu, copied = text(60, 1), f"{text(40, 2)}\n{text(40, 3)}"
+    own = [text(5, 10 + k) for k in range(20)]
+    texts = [f"{menu}\n{t}" for t in own] + [menu] + [copied] * 30
+    got = line_dedup.drop_boilerplate(frame(spark, texts)).orderBy("row.doc_id").select("text").collect()
+    assert [r["text"] for r in got] == own + [""] + [copied] * 30
+
+
 def test_passages_are_cut_alike_after_insertions(spark):
     passage = text(60, 7)
     texts = [f"{text(90, k)} {text(k, 700 + k)} {passage} {text(50, 100 + k)}" for k in range(20)] + [text(200, 300), None, "", "kurz"]
