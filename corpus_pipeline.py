@@ -20,9 +20,9 @@ from playerlens.sources.tables import read_table
 
 
 def keep_language_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents in which no language can be made out: null texts and texts without a letter."""
+    """Drop the documents that are in none of the labelled languages, null texts and texts without a letter."""
     found = language.identify(docs, *language.learn(docs.filter(~is_held_out())))
-    rejected = found.filter(F.col("lang_pred") == language.UNDETERMINED).select(F.col("id").alias("doc_id"))
+    rejected = found.filter(~F.col("familiar")).select(F.col("id").alias("doc_id"))
     return without_ids(docs, written(rejected, "no-language"))
 
 

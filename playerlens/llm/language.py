@@ -6,6 +6,9 @@ word was drawn from one of the languages. Expectation-maximisation estimates
 the share of each language, and languages are added to the document's set, in
 order of share, while the gain in log-likelihood exceeds a penalty that grows
 with the number of words.
+
+Text of a language that was not learned also has a best guess, so each document
+is compared with what the models expect of their own text.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ BUCKETS = 1 << 16  # trigram hashes kept apart in a model
 SMOOTHING = 0.5
 PENALTY = 3.0  # log-likelihood units per added language and unit of log(words)
 ROUNDS = 8  # expectation-maximisation steps
+FOREIGN = 2.0  # log-likelihood units a trigram that unfamiliar text lies below text of a learned language, at least
+DEVIATIONS = 6.0  # allowance for chance in short texts; wide, since the trigrams of a word overlap
 BATCH_CHARS = 1 << 18  # characters scored together
 UNDETERMINED = "und"
 
@@ -118,8 +123,20 @@ def language_sets(likelihood: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return best
 
 
+def expectations(model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and deviation, per language, of a trigram's log-probability in text that follows the model.
+
+    Models of little text expect little, so they rule out hardly anything.
+    """
+    chance = np.exp(model.astype(np.float64))
+    mean = (chance * model).sum(axis=1)
+    return mean, np.sqrt(np.maximum((chance * model * model).sum(axis=1) - mean * mean, 0))
+
+
 def _predict(batches: Iterator[pa.RecordBatch], langs: list[str], model: np.ndarray) -> Iterator[pa.RecordBatch]:
-    def scored(ids: list, likelihoods: list[np.ndarray]) -> pa.RecordBatch:
+    mean, deviation = expectations(model)
+
+    def scored(ids: list, likelihoods: list[np.ndarray], familiar: list[bool]) -> pa.RecordBatch:
         known = [i for i, x in enumerate(likelihoods) if x.size]
         lang, share = [UNDETERMINED] * len(ids), [0.0] * len(ids)
         if known:
@@ -128,35 +145,42 @@ def _predict(batches: Iterator[pa.RecordBatch], langs: list[str], model: np.ndar
             for i, row in zip(known, language_sets(words, starts).T):
                 lang[i], share[i] = langs[int(row.argmax())], min(1.0, float(row.max()))
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids, pa.int64()), pa.array(lang, pa.string()), pa.array(share, pa.float64())],
-            ["id", "lang_pred", "score"])
+            [pa.array(ids, pa.int64()), pa.array(lang, pa.string()), pa.array(share, pa.float64()),
+             pa.array(familiar, pa.bool_())], ["id", "lang_pred", "score", "familiar"])
 
     for batch in batches:
-        ids, likelihoods, chars = [], [], 0
+        ids, likelihoods, familiar, chars = [], [], [], 0
         for id_, text in zip(batch.column(0), batch.column(1)):
             hashes, starts = trigrams(text.as_py() or "")
             words = np.empty((len(langs), len(starts)), np.float32)
+            known = False
             if words.size:
                 for k in range(len(langs)):
                     words[k] = np.add.reduceat(model[k][hashes], starts)
-                words = np.exp(words - words.max(axis=0))
+                best = words.max(axis=0)
+                least = mean - FOREIGN - DEVIATIONS * deviation / np.sqrt(len(hashes))
+                known = bool(best.sum(dtype=np.float64) / len(hashes) >= least.min())
+                words = np.exp(words - best)
             ids.append(id_.as_py())
             likelihoods.append(words)
+            familiar.append(known)
             chars += len(hashes)
             if chars >= BATCH_CHARS:
-                yield scored(ids, likelihoods)
-                ids, likelihoods, chars = [], [], 0
+                yield scored(ids, likelihoods, familiar)
+                ids, likelihoods, familiar, chars = [], [], [], 0
         if ids:
-            yield scored(ids, likelihoods)
+            yield scored(ids, likelihoods, familiar)
 
 
 def identify(docs: DataFrame, langs: list[str], model: np.ndarray, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``id, lang_pred, score`` for every document.
+    """``id, lang_pred, score, familiar`` for every document.
 
     ``lang_pred`` is the language with the largest share of the words among the
     selected ones and ``score`` that share. Texts that are null or hold no
     letter, and every text if no language was learned, give ``und`` and 0.
+    ``familiar`` is false for these, and for texts far less likely, even with
+    the best language for each word, than text of any learned language.
     """
     sent = docs.sparkSession.sparkContext.broadcast((langs, model))
     return docs.select(F.col(id).cast("long"), text).mapInArrow(
-        lambda batches: _predict(batches, *sent.value), "id long, lang_pred string, score double")
+        lambda batches: _predict(batches, *sent.value), "id long, lang_pred string, score double, familiar boolean")

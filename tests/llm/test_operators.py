@@ -234,6 +234,18 @@ def test_languages_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in language.identify(docs, *untaught).collect()} == {"und"}
 
 
+def test_texts_of_unlearned_languages_are_dropped(spark):
+    letters = {"aa": "abcdefgh", "bb": "efghijkl"}
+    taught = [(text(3000, k, letters=x), lang) for lang, x in letters.items() for k in range(20)]
+    clean = [text(n, 70 + n, letters=x) for x in letters.values() for n in (1, 5, 40, 400)]
+    clean.append(f"{text(40, 80, letters=letters['aa'])} {text(40, 81, letters=letters['bb'])}")
+    foreign = [text(n, 90 + n, letters=x) for x in ("αβγδεζηθ", "qrstuvwx") for n in (40, 400)]
+    texts = [t for t, _ in taught] + clean + foreign
+    docs = frame(spark, texts, lang=[lang for _, lang in taught] + [None] * (len(clean) + len(foreign)))
+    kept = corpus_pipeline.keep_language_text(spark, docs, "")
+    assert {r["doc_id"] for r in kept.select("doc_id").collect()} == set(range(len(taught) + len(clean)))
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK, 4])
 def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK", block)
