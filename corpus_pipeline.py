@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from playerlens.llm import decontamination, language, line_dedup, near_duplicates, packing
 from playerlens.llm.jobs import is_held_out
-from playerlens.llm.selection import without_ids
+from playerlens.llm.selection import with_ids, without_ids
 from playerlens.llm.storage import written
 from playerlens.sources.tables import read_table
 
@@ -34,9 +34,14 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).filter(~F.col("kept")).select(F.col("id").alias("doc_id"))
-    return without_ids(docs, written(dropped, "duplicates"))
+    """Keep one document of each group of near-duplicates, and one row where an id comes again with the same text."""
+    found = written(near_duplicates.near_duplicates(docs).select(F.col("id").alias("doc_id"), "kept"), "near-duplicates")
+    left = without_ids(docs, written(found.filter(~F.col("kept")).select("doc_id"), "duplicates"))
+    repeated = written(found.filter("kept and doc_id is not null").groupBy("doc_id").count()
+                       .filter("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return left
+    return without_ids(left, repeated).union(with_ids(left, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

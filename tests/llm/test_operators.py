@@ -271,6 +271,13 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
         (len(s), x, x == k) for k, (s, x) in enumerate(zip(sets, label))]
 
 
+def test_rows_loaded_twice_are_kept_once(spark):
+    docs = frame(spark, [text(100, 1), text(100, 2), text(100, 1), None, ""])
+    twice = docs.union(docs.filter("doc_id <> 1")).union(docs.filter("doc_id = 0"))
+    kept = corpus_pipeline.drop_near_duplicates(spark, twice, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3, 4]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(1, 40)] + [(50, 51), (51, 50), (60, 60), (None, 1)]
     got = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
