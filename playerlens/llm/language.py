@@ -159,7 +159,10 @@ def _predict(batches: Iterator[pa.RecordBatch], langs: list[str], model: np.ndar
                     words[k] = np.add.reduceat(model[k][hashes], starts)
                 best = words.max(axis=0)
                 least = mean - FOREIGN - DEVIATIONS * deviation / np.sqrt(len(hashes))
-                known = bool(best.sum(dtype=np.float64) / len(hashes) >= least.min())
+                letters = np.diff(np.append(starts, len(hashes)))
+                # Keys and addresses in a short text are as unlikely as a foreign language, but not most of its letters.
+                usual = letters[best / letters >= (mean - FOREIGN).min()].sum()
+                known = bool(best.sum(dtype=np.float64) / len(hashes) >= least.min() or 2 * usual >= len(hashes))
                 words = np.exp(words - best)
             ids.append(id_.as_py())
             likelihoods.append(words)

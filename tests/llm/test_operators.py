@@ -239,6 +239,7 @@ def test_texts_of_unlearned_languages_are_dropped(spark):
     taught = [(text(3000, k, letters=x), lang) for lang, x in letters.items() for k in range(20)]
     clean = [text(n, 70 + n, letters=x) for x in letters.values() for n in (1, 5, 40, 400)]
     clean.append(f"{text(40, 80, letters=letters['aa'])} {text(40, 81, letters=letters['bb'])}")
+    clean.append(f"{text(24, 82, letters=letters['aa'])} {text(16, 83, letters='qrstuvwx')}")  # mostly learned
     foreign = [text(n, 90 + n, letters=x) for x in ("αβγδεζηθ", "qrstuvwx") for n in (40, 400)]
     texts = [t for t, _ in taught] + clean + foreign
     docs = frame(spark, texts, lang=[lang for _, lang in taught] + [None] * (len(clean) + len(foreign)))
