@@ -6,11 +6,13 @@ document, page or training sequence.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerlens.llm import (chunk_dedup, decontamination, language, line_dedup, near_duplicates, packing, quality,
-                            url_filter, warc)
+from playerlens.llm import (chunk_dedup, decontamination, language, line_dedup, near_duplicates, ordered_packing,
+                            packing, quality, url_filter, warc)
 from playerlens.llm.storage import new_folder
 from playerlens.sources.tables import read_table
 
@@ -50,6 +52,17 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, folder, "documents"), packing.byte_tokens("text"))
 
 
+def ordered_training_windows(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents in their order, cut into training windows of 2,048 tokens with little padding.
+
+    ``tokenizers`` is the folder of the vocabulary, by default the one that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = ordered_packing.pack_in_order(read_table(spark, folder, "documents"), vocabulary)
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
+                         F.col("sequence").alias("sequence_id"), "offset")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The rule that decides on each page's URL, and its verdict."""
     return url_filter.judge_urls(read_table(spark, folder, "pages")).withColumnRenamed("id", "page_id")
