@@ -114,6 +114,7 @@ def near_pairs(words: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.n
     longer = words.dtype != queries.dtype
     counts, asked = letter_counts(words), letter_counts(queries)
     bits, asked_bits = bitmaps(counts), bitmaps(asked)
+    codes, asked_codes = code_points(words), code_points(queries)
     tree = Tree(counts, LEAF_WORDS)
     found = [np.empty((2, 0), np.int64)]
     for leaf, rows in tree.search(asked, more=1, fewer=0 if longer else 1):
@@ -124,10 +125,9 @@ def near_pairs(words: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.n
             for word in range(bits.shape[1]):
                 distance += np.bitwise_count(asked_bits[some, None, word] ^ bits[None, members, word])
             q, w = np.nonzero(distance <= 2)
-            found.append(np.stack([some[q], members[w]]))
-    q, w = np.concatenate(found, axis=1)
-    near = one_edit_apart(code_points(queries)[q], code_points(words)[w])
-    return q[near], w[near]
+            pairs = np.stack([some[q], members[w]])
+            found.append(pairs[:, one_edit_apart(asked_codes[pairs[0]], codes[pairs[1]])])
+    return tuple(np.concatenate(found, axis=1))
 
 
 def _branches(words: DataFrame) -> dict[int, Tree]:
