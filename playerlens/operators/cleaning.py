@@ -115,15 +115,18 @@ def clean_play_sessions(sessions: DataFrame, players: DataFrame) -> DataFrame:
     return classify_play_sessions(sessions, players).filter(F.col("reason").isNull()).drop("reason")
 
 
+def with_event_reason(deliveries: DataFrame) -> DataFrame:
+    """Every delivery, its type normalised, with a ``reason``: null_user, unknown_type, or null if usable."""
+    event_type = F.lower(F.trim("event_type", F.lit(WHITESPACE)))
+    reason = (F.when(F.col("user_id").isNull(), "null_user")
+              .when(event_type.isNull() | ~event_type.isin(*KNOWN_EVENT_TYPES), "unknown_type"))
+    return deliveries.withColumn("reason", reason).withColumn("event_type", event_type)
+
+
 def classify_wallet_events(events: DataFrame) -> DataFrame:
     """Earliest delivery per event_id with a ``reason``: null_user, unknown_type, or null if usable."""
-    base = earliest_deliveries(events).withColumn(
-        "event_type", F.lower(F.trim("event_type", F.lit(WHITESPACE))))
-    reason = (F.when(F.col("user_id").isNull(), "null_user")
-              .when(F.col("event_type").isNull() | ~F.col("event_type").isin(*KNOWN_EVENT_TYPES),
-                    "unknown_type"))
-    return base.select("event_id", "user_id", "event_time", "event_type", "amount", "received_at",
-                       reason.alias("reason"))
+    return with_event_reason(earliest_deliveries(events)).select(
+        "event_id", "user_id", "event_time", "event_type", "amount", "received_at", "reason")
 
 
 def dedupe_wallet_events(events: DataFrame) -> DataFrame:

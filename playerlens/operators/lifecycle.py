@@ -185,6 +185,31 @@ def churned_users(sessions: DataFrame, days: int = 14) -> DataFrame:
             .select("user_id", "last_session"))
 
 
+def growth_accounting(sessions: DataFrame) -> DataFrame:
+    """Active players of every month as new, retained or returned, and how many of the month before were lost.
+
+    A player's months are gathered in one short array, which the calendar bounds
+    however many sessions there are.
+    """
+    players = session_rows(sessions, dedupe=False).groupBy("user_id").agg(
+        F.array_sort(F.collect_set(F.trunc("day", "month"))).alias("months"))
+    near = lambda i: F.get(F.col("months"), i)
+    next_month = lambda m: F.add_months(m, 1)
+
+    def changes(m: F.Column, i: F.Column) -> F.Column:
+        came_back = F.when(i == 0, "new_players").when(next_month(near(i - 1)) == m, "retained").otherwise("returned")
+        left = F.when(F.coalesce(near(i + 1) == next_month(m), F.lit(False)), None).otherwise("churned")
+        return F.array(F.struct(m.alias("month"), came_back.alias("change")), F.struct(next_month(m).alias("month"), left.alias("change")))
+
+    moves = players.select(F.inline(F.flatten(F.transform("months", changes)))).filter("change is not null")
+    kinds = ("new_players", "retained", "returned", "churned")
+    counts = moves.groupBy("month").agg(*[F.count_if(F.col("change") == k).alias(k) for k in kinds])
+    bounds = counts.filter("new_players + retained + returned > 0").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    months = bounds.filter("lo is not null").select(F.explode(F.expr("sequence(lo, hi, interval 1 month)")).alias("month"))
+    filled = months.join(counts, "month", "left").fillna(0)
+    return filled.select("month", (F.col("new_players") + F.col("retained") + F.col("returned")).alias("active"), *kinds)
+
+
 # --- DuckDB check statements ---------------------------------------------------
 
 _P = with_ctes(PLAYERS_CTE)
@@ -282,3 +307,17 @@ FROM u GROUP BY source"""
 CHURNED_USERS_SQL = with_ctes(SESSIONS_CTE) + """,
 l AS (SELECT user_id, max(day) AS last_session FROM s_base GROUP BY user_id)
 SELECT user_id, last_session FROM l WHERE last_session + 14 < (SELECT max(day) FROM s_base)"""
+
+GROWTH_ACCOUNTING_SQL = with_ctes(SESSIONS_CTE) + """,
+m AS (SELECT DISTINCT user_id, date_trunc('month', day) AS month FROM s_base),
+f AS (SELECT user_id, min(month) AS first FROM m GROUP BY 1),
+g AS (SELECT CAST(unnest(generate_series((SELECT min(month) FROM m), (SELECT max(month) FROM m), INTERVAL 1 MONTH)) AS DATE) AS month)
+SELECT g.month,
+       (SELECT count(*) FROM m WHERE m.month = g.month) AS active,
+       (SELECT count(*) FROM f WHERE f.first = g.month) AS new_players,
+       (SELECT count(*) FROM m JOIN m p USING (user_id) WHERE m.month = g.month AND p.month = g.month - INTERVAL 1 MONTH) AS retained,
+       (SELECT count(*) FROM m JOIN f USING (user_id) WHERE m.month = g.month AND f.first < g.month AND NOT EXISTS (
+          SELECT 1 FROM m p WHERE p.user_id = m.user_id AND p.month = g.month - INTERVAL 1 MONTH)) AS returned,
+       (SELECT count(*) FROM m p WHERE p.month = g.month - INTERVAL 1 MONTH AND NOT EXISTS (
+          SELECT 1 FROM m WHERE m.user_id = p.user_id AND m.month = g.month)) AS churned
+FROM g"""

@@ -301,8 +301,8 @@ def approx_top_spenders(events: DataFrame, n: int = 100) -> DataFrame:
     ``n`` from a per-partition top-k merge, so the estimate is exact and no
     stage holds more than ``n`` rows per partition beyond the aggregate.
     """
-    totals = purchases(events).groupBy("user_id").agg(F.sum("amount").alias("total"))
-    return (totals.orderBy(F.col("total").desc_nulls_last(), F.col("user_id").asc()).limit(n)
+    totals = purchases(events).groupBy("user_id").agg(F.coalesce(F.sum("amount"), _zero()).alias("total"))
+    return (totals.orderBy(F.col("total").desc(), F.col("user_id").asc()).limit(n)
             .select("user_id", F.col("total").cast("double").alias("total_estimate")))
 
 
@@ -465,5 +465,5 @@ SELECT CAST(w AS DATE) AS week, CAST(coalesce(wau, 0) AS BIGINT) AS wau, avg_dau
 FROM j"""
 
 APPROX_TOP_SPENDERS_SQL = _E + """
-SELECT user_id, CAST(sum(amount) AS DOUBLE) AS total_estimate FROM e_base WHERE event_type = 'purchase'
-GROUP BY user_id ORDER BY sum(amount) DESC NULLS LAST, user_id LIMIT 100"""
+SELECT user_id, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS total_estimate FROM e_base WHERE event_type = 'purchase'
+GROUP BY user_id ORDER BY coalesce(sum(amount), 0) DESC, user_id LIMIT 100"""

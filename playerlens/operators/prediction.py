@@ -18,6 +18,7 @@ from playerlens.operators.cleaning import canonical_players, event_rows, session
 
 CHURN_FEATURES = ["recency", "sessions_7", "sessions_14", "sessions_30", "active_days_30", "sessions_all",
                   "minutes_30", "purchases_30", "deposits_30", "tenure"]
+UNKNOWN = 0.5  # churn probability that nothing was learned about
 
 
 def _behaviour_at(players: DataFrame, sessions: DataFrame, events: DataFrame, cut: F.Column) -> DataFrame:
@@ -79,9 +80,13 @@ def churn_propensity(players: DataFrame, sessions: DataFrame, events: DataFrame,
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     train = _log_features(train, CHURN_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    behaviour = _log_features(_behaviour_at(players, sessions, events, score_cut), CHURN_FEATURES)
+    if train.isEmpty():
+        train.unpersist()
+        return behaviour.select("user_id", F.lit(UNKNOWN).alias("churn_probability"))
     model = spec.fit(train)
     train.unpersist()
-    scored = model.transform(_log_features(_behaviour_at(players, sessions, events, score_cut), CHURN_FEATURES))
+    scored = model.transform(behaviour)
     return scored.select("user_id", vector_to_array("probability")[1].alias("churn_probability"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playerlens.operators import activity, cleaning, experiments, lifecycle, monetization, profiling, segmentation
-from playerlens.operators import prediction
+from playerlens.operators import prediction, timeline
 from playerlens.plans import tables as writers
 from playerlens.session import output_path
 from playerlens.sources import database, landing
@@ -303,6 +303,29 @@ def ab_segment_effects(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.ab_segment_effects(t.ab_assignments, t.players, t.wallet_events)
 
 
+# players through time -----------------------------------------------------------
+
+def purchase_games(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return timeline.purchase_games(t.wallet_events, t.play_sessions)
+
+
+def bonus_response(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.bonus_response(_t(spark, folder).wallet_events)
+
+
+def withdrawal_review(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.withdrawal_review(_t(spark, folder).wallet_events)
+
+
+def player_play_time(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.player_play_time(_t(spark, folder).play_sessions)
+
+
+def growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    return lifecycle.growth_accounting(_t(spark, folder).play_sessions)
+
+
 # prediction --------------------------------------------------------------------
 
 def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:

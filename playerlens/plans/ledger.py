@@ -9,8 +9,9 @@ equals "earliest delivery per event_id" over everything applied so far.
 
 Nothing stored is ever replaced by pending work: rows are appended, and rows
 that are already stored are left out, so a run stopped at any point can be
-repeated. A batch counts as done while its number of arrivals equals the one
-in the commit list; later arrivals open it again. Micro-batches of a stream,
+repeated. A batch may arrive in parts. The commit list keeps a fingerprint of
+every set of arrivals that was processed, and only those same arrivals are
+skipped when they come again. Micro-batches of a stream,
 which Spark replays unchanged, overwrite their own partition instead. Rows are
 stored exactly as delivered; cleaning is applied when reading (``clean_rows``).
 """
@@ -28,6 +29,13 @@ from playerlens.operators.cleaning import earliest_deliveries
 EVENT_COLUMNS = ["event_id", "user_id", "event_time", "event_type", "amount", "received_at"]
 EVENT_SCHEMA = ("event_id bigint, user_id bigint, event_time timestamp_ntz, event_type string, "
                 "amount decimal(12,2), received_at timestamp_ntz")
+COMMIT_SCHEMA = "batch string, arrivals string"
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or no rows where nothing was written yet."""
+    table = read_or_none(spark, path, schema)
+    return spark.createDataFrame([], schema) if table is None else table
 
 
 def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
@@ -39,20 +47,17 @@ def read_or_none(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 class EventLedger:
-    """The ledger stored under ``root`` (``rows/`` partitions and ``commits/`` markers)."""
+    """The ledger stored under ``root`` (``rows/`` partitions and ``applied/`` fingerprints)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rows_path = f"{self.root}/rows"
-        self.commits_path = f"{self.root}/commits"
+        self.commits_path = f"{self.root}/applied"
 
-    def committed(self) -> dict[str, int]:
-        """The largest number of arrivals that was processed for each batch."""
-        done = read_or_none(self.spark, self.commits_path, "batch string, arrivals long")
-        if done is None:
-            return {}
-        return {r["batch"]: r["n"] or 0 for r in done.groupBy("batch").agg(F.max("arrivals").alias("n")).collect()}
+    def committed(self) -> set[tuple[str, str]]:
+        """Every batch with the fingerprints of the arrivals that were processed for it."""
+        return set(map(tuple, read_or_empty(self.spark, self.commits_path, COMMIT_SCHEMA).distinct().collect()))
 
     @staticmethod
     def _unseen(best: DataFrame, prior: DataFrame | None, arrivals: DataFrame) -> DataFrame:
@@ -73,10 +78,9 @@ class EventLedger:
         return best.join(seen, (F.col("event_id") == F.col("seen_id")) & (F.col("seen_at") <= F.col("received_at")),
                          "left_anti")
 
-    def _commit(self, arrivals: dict[str, int]) -> None:
-        """Record how many arrivals of each batch were processed (a repeated record is harmless)."""
-        (self.spark.createDataFrame(list(arrivals.items()), "batch string, arrivals long").coalesce(1)
-         .write.mode("append").parquet(self.commits_path))
+    def _commit(self, arrivals: set[tuple[str, str]]) -> None:
+        """Record which arrivals of each batch were processed (a repeated record is harmless)."""
+        self.spark.createDataFrame(sorted(arrivals), COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
 
     def rows(self, before: str | None = None) -> DataFrame | None:
         """Stored rows of committed batches (optionally only those with key below ``before``)."""
@@ -97,13 +101,13 @@ class EventLedger:
         that the batches are committed: a stop before then repeats both steps.
         The batch keys come to the driver; their number is set by the calendar.
         """
-        counts = {r["key"]: r["n"] for r in arrivals.groupBy(F.col(key_col).cast("string").alias("key"))
-                  .agg(F.count("*").alias("n")).collect()}
-        done = self.committed()
-        open_batches = {key: n for key, n in counts.items() if done.get(key) != n}
+        rows_hash = F.sum(F.xxhash64(*EVENT_COLUMNS).cast("decimal(38,0)")).cast("string")
+        found = set(map(tuple, arrivals.groupBy(F.col(key_col).cast("string")).agg(
+            F.concat_ws(":", F.count("*").cast("string"), rows_hash)).collect()))
+        open_batches = found - self.committed()
         if not open_batches:
             return
-        pending = arrivals.filter(F.col(key_col).cast("string").isin(*open_batches))
+        pending = arrivals.filter(F.col(key_col).cast("string").isin(*[key for key, _ in open_batches]))
         best = earliest_deliveries(pending.select(*EVENT_COLUMNS, F.col(key_col).cast("string").alias("batch")))
         # Ranges of (batch, event_id) spread a busy day over several tasks and files.
         (self._unseen(best, self.rows(), pending).repartitionByRange("batch", "event_id")
@@ -118,5 +122,5 @@ class EventLedger:
         best = self._unseen(best, self.rows(before=key), batch)
         (best.select(*EVENT_COLUMNS).sortWithinPartitions("event_id")
          .write.mode("overwrite").parquet(f"{self.rows_path}/batch={key}"))
-        self._commit({key: 0})
+        self._commit({(key, "stream")})
         return self.spark.read.schema(EVENT_SCHEMA).parquet(f"{self.rows_path}/batch={key}")

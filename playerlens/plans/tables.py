@@ -16,7 +16,7 @@ from playerlens.operators import cleaning
 from playerlens.operators.cleaning import canonical_players, event_rows, session_rows
 from playerlens.operators.monetization import daily_kpis, daily_money
 from playerlens.operators.sqltext import EVENTS_CTE, PLAYERS_CTE, SESSIONS_CTE, with_ctes
-from playerlens.plans.ledger import EVENT_COLUMNS, EventLedger, read_or_none
+from playerlens.plans.ledger import EVENT_COLUMNS, EventLedger, read_or_empty
 
 MONEY = DecimalType(22, 2)
 
@@ -119,9 +119,14 @@ def _merge(spark: SparkSession, arrivals: DataFrame, root: str) -> EventLedger:
 
     def quarantine(pending: DataFrame) -> None:
         days = [r[0] for r in pending.select("arrival").distinct().collect()]
-        unusable = cleaning.classify_wallet_events(ledger.rows()).filter("reason is not null")
-        (unusable.join(ledger.rows().select("event_id", "received_at", "batch"), ["event_id", "received_at"])
-         .filter(F.col("batch").isin(*days))
+        rows = ledger.rows()
+        unusable = cleaning.with_event_reason(rows.filter(F.col("batch").isin(*days))).filter("reason is not null")
+        # Only an event's earliest delivery counts. Stored partitions are sorted by event_id, so this range keeps
+        # the search for earlier ones off most of the history.
+        low, high = unusable.agg(F.min("event_id"), F.max("event_id")).first()
+        earlier = rows.filter(F.col("event_id").between(low, high)).select(
+            F.col("event_id").alias("same_id"), F.col("received_at").alias("seen_at"))
+        (unusable.join(earlier, (F.col("event_id") == F.col("same_id")) & (F.col("seen_at") < F.col("received_at")), "left_anti")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/quarantine"))
 
     ledger.apply_pending(arrivals, "arrival", quarantine)
@@ -155,9 +160,7 @@ def incremental_daily_money(spark: SparkSession, events: DataFrame, root: str) -
     daily_path = f"{root}/daily_money"
     ledger.apply_pending(_arrivals(events), "arrival", lambda pending: refresh_daily_money(ledger, pending, daily_path))
     schema = "event_date date, purchases_sum decimal(22,2), deposits_sum decimal(22,2), purchase_users bigint, depositors bigint"
-    table = read_or_none(spark, daily_path, schema)
-    columns = ["event_date", "purchases_sum", "deposits_sum", "purchase_users", "depositors"]
-    return (spark.createDataFrame([], schema) if table is None else table).select(*columns)
+    return read_or_empty(spark, daily_path, schema).select("event_date", "purchases_sum", "deposits_sum", "purchase_users", "depositors")
 
 
 def refresh_daily_money(ledger: EventLedger, new: DataFrame, daily_path: str) -> None:

@@ -25,7 +25,7 @@ from pyspark.sql.types import DecimalType
 
 from playerlens.operators.cleaning import event_rows
 from playerlens.operators.sqltext import EVENTS_CTE, with_ctes
-from playerlens.plans.ledger import EVENT_SCHEMA, EventLedger, read_or_none
+from playerlens.plans.ledger import EVENT_SCHEMA, EventLedger, read_or_empty
 from playerlens.plans.tables import refresh_daily_money
 
 SESSION_SCHEMA = ("session_id bigint, user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
@@ -76,7 +76,7 @@ def streaming_dau(spark: SparkSession, source: str, root: str, available_now: bo
 
     _run(counts.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
          .foreachBatch(sink), available_now)
-    table = read_or_none(spark, out, "converted_date date, dau bigint, batch string")
+    table = read_or_empty(spark, out, "converted_date date, dau bigint, batch string")
     # Update mode emits the day's full count each time it changes; counts only grow.
     return table.groupBy("converted_date").agg(F.max("dau").alias("dau"))
 
@@ -98,7 +98,7 @@ def streaming_event_dedup(spark: SparkSession, source: str, root: str, available
     """Wallet events passed on once per event_id, earliest delivery first, exactly as stored."""
     ledger = _ledger_stream(spark, source, root, None, available_now)
     rows = ledger.rows()
-    return rows.drop("batch") if rows is not None else None
+    return spark.createDataFrame([], EVENT_SCHEMA) if rows is None else rows.drop("batch")
 
 
 def streaming_daily_money(spark: SparkSession, source: str, root: str, available_now: bool = True) -> DataFrame:
@@ -109,8 +109,8 @@ def streaming_daily_money(spark: SparkSession, source: str, root: str, available
         refresh_daily_money(ledger, new, out)
 
     _ledger_stream(spark, source, root, on_new, available_now)
-    table = read_or_none(spark, out, "purchases_sum decimal(22,2), deposits_sum decimal(22,2), "
-                                     "purchase_users bigint, depositors bigint, event_date date")
+    table = read_or_empty(spark, out, "purchases_sum decimal(22,2), deposits_sum decimal(22,2), "
+                                      "purchase_users bigint, depositors bigint, event_date date")
     return table.select("event_date", "purchases_sum", "deposits_sum", "purchase_users", "depositors")
 
 
@@ -176,10 +176,7 @@ def streaming_spend_alerts(spark: SparkSession, source: str, root: str, threshol
         first_alerts(changed, threshold).write.mode("overwrite").parquet(f"{out}/batch={key}")
 
     _ledger_stream(spark, source, root, on_new, available_now)
-    table = read_or_none(spark, out, "user_id bigint, alert_time timestamp_ntz, window_amount decimal(22,2), "
-                                     "batch string")
-    if table is None:
-        return spark.createDataFrame([], "user_id bigint, alert_time timestamp_ntz, window_amount decimal(22,2)")
+    table = read_or_empty(spark, out, "user_id bigint, alert_time timestamp_ntz, window_amount decimal(22,2), batch string")
     since_epoch = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                                    F.col("alert_time"))
     pick = F.struct((-since_epoch).alias("t"), F.col("batch").alias("b"))

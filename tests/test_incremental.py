@@ -42,6 +42,35 @@ def test_incremental_daily_money_equals_one_pass(spark, scratch_dir):
     assert _sorted(tables.incremental_daily_money(spark, events, root)) == got
 
 
+def _deliveries(spark, *events):
+    """Made-up purchases: (event_id, user_id, event type, hour of receipt on one day)."""
+    day = dt.datetime(2026, 3, 1)
+    rows = [(e, u, day, kind, decimal.Decimal(e), day + dt.timedelta(hours=h)) for e, u, kind, h in events]
+    return spark.createDataFrame(rows, feeds.WALLET_SCHEMA)
+
+
+def test_a_day_may_arrive_in_parts(spark, scratch_dir):
+    first, second, third = (1, 7, "purchase", 1), (2, 7, "purchase", 2), (3, None, "purchase", 3)
+    fourth = (4, 7, "gift", 4)
+    root = f"{scratch_dir}/parts"
+    parts = [[first], [second], [third], [first], [second, fourth], [first, second, third, fourth]]
+    for part in parts:  # parts of equal size, growing ones, and some again
+        merged = tables.merge_wallet_events(spark, _deliveries(spark, *part), f"{root}/merge")
+        money = tables.incremental_daily_money(spark, _deliveries(spark, *part), f"{root}/money")
+    whole = _deliveries(spark, first, second, third, fourth)
+    assert _sorted(merged) == _sorted(cleaning.dedupe_wallet_events(whole)) and merged.count() == 2
+    assert _sorted(money) == _sorted(monetization.daily_money(whole))
+    aside = spark.read.parquet(f"{root}/merge/quarantine").select("event_id", "reason")
+    assert _sorted(aside) == [(3, "null_user"), (4, "unknown_type")]
+
+
+def test_feed_without_money_events(spark, scratch_dir):
+    feed = f"{scratch_dir}/bonuses"
+    _deliveries(spark, (1, 7, "bonus", 1)).coalesce(1).write.parquet(f"{feed}/a")
+    assert feeds.streaming_daily_money(spark, f"{feed}/*", f"{scratch_dir}/money").collect() == []
+    assert feeds.streaming_spend_alerts(spark, f"{feed}/*", f"{scratch_dir}/alerts").collect() == []
+
+
 def test_daily_kpi_table_rerun_keeps_rows(spark, scratch_dir):
     t = data_dir("sf0.001")
     s, e = read_table(spark, t, "play_sessions"), read_table(spark, t, "wallet_events")

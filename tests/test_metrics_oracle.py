@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from playerlens.operators import activity, cleaning, experiments, lifecycle, monetization, profiling, segmentation
+from playerlens.operators import activity, cleaning, experiments, lifecycle, monetization, profiling, segmentation, timeline
 from playerlens.plans import jobs, tables
 from playerlens.streaming import feeds
 from tests.conftest import data_dir
@@ -64,6 +64,11 @@ CASES = [
     ("ab_sequential_monitor", jobs.ab_sequential_monitor, experiments.AB_SEQUENTIAL_MONITOR_SQL),
     ("ab_segment_effects", jobs.ab_segment_effects, experiments.AB_SEGMENT_EFFECTS_SQL),
     ("weekly_kpis", jobs.weekly_kpis, monetization.WEEKLY_KPIS_SQL),
+    ("purchase_games", jobs.purchase_games, timeline.PURCHASE_GAMES_SQL),
+    ("bonus_response", jobs.bonus_response, timeline.BONUS_RESPONSE_SQL),
+    ("withdrawal_review", jobs.withdrawal_review, timeline.WITHDRAWAL_REVIEW_SQL),
+    ("player_play_time", jobs.player_play_time, timeline.PLAYER_PLAY_TIME_SQL),
+    ("growth_accounting", jobs.growth_accounting, lifecycle.GROWTH_ACCOUNTING_SQL),
     ("session_length_histogram", jobs.session_length_histogram, activity.SESSION_LENGTH_HISTOGRAM_SQL),
 ]
 
