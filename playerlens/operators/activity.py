@@ -60,7 +60,8 @@ def _games(sessions: DataFrame) -> DataFrame:
             .filter(F.col("game_played").isNotNull()))
 
 
-def _length_minutes() -> F.Column:
+def session_minutes() -> F.Column:
+    """Minutes from start to end; null without an end or with one before the start."""
     valid = F.col("session_end").isNotNull() & (F.col("session_end") >= F.col("session_start"))
     return F.when(valid, minutes_between("session_start", "session_end"))
 
@@ -68,7 +69,7 @@ def _length_minutes() -> F.Column:
 def avg_session_minutes(sessions: DataFrame) -> DataFrame:
     """Mean session length in minutes per game, longest first."""
     return (_games(sessions).groupBy("game_played")
-            .agg(F.avg(_length_minutes()).alias("session_durability"))
+            .agg(F.avg(session_minutes()).alias("session_durability"))
             .filter(F.col("session_durability").isNotNull())
             .orderBy(F.col("session_durability").desc(), "game_played"))
 
@@ -83,7 +84,7 @@ def top_games(sessions: DataFrame, n: int = 5) -> DataFrame:
 
 def game_kpis(sessions: DataFrame) -> DataFrame:
     """Per game: sessions, players, play minutes, mean length, revenue, revenue per player."""
-    minutes = _length_minutes()
+    minutes = session_minutes()
     agg = (_games(sessions).groupBy("game_played")
            .agg(F.count("*").alias("sessions"),
                 F.count_distinct("user_id").alias("players"),
@@ -217,8 +218,8 @@ def approx_mau(sessions: DataFrame, lg_k: int = 14) -> DataFrame:
 
 def approx_session_quantiles(sessions: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90, p99 of session minutes per game (rank error about n / accuracy)."""
-    q = F.percentile_approx(_length_minutes(), [0.5, 0.9, 0.99], accuracy)
-    return (_games(sessions).filter(_length_minutes().isNotNull())
+    q = F.percentile_approx(session_minutes(), [0.5, 0.9, 0.99], accuracy)
+    return (_games(sessions).filter(session_minutes().isNotNull())
             .groupBy("game_played").agg(q.alias("q"))
             .select("game_played", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))

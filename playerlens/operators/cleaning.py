@@ -76,16 +76,16 @@ def earliest_deliveries(events: DataFrame) -> DataFrame:
             .filter(F.col("_rn") == 1).drop("_rn"))
 
 
-def event_rows(events: DataFrame) -> DataFrame:
+def event_rows(events: DataFrame, dedupe: bool = True) -> DataFrame:
     """Events once per event_id (earliest delivery), known user, type normalised, with ``day``."""
-    return (earliest_deliveries(events)
+    return ((earliest_deliveries(events) if dedupe else events)
             .filter(F.col("user_id").isNotNull())
             .withColumn("event_type", F.lower(F.trim("event_type", F.lit(WHITESPACE))))
             .withColumn("day", F.to_date("event_time")))
 
 
-def purchases(events: DataFrame) -> DataFrame:
-    return event_rows(events).filter(F.col("event_type") == "purchase")
+def purchases(events: DataFrame, dedupe: bool = True) -> DataFrame:
+    return event_rows(events, dedupe).filter(F.col("event_type") == "purchase")
 
 
 # --- clean entity tables ------------------------------------------------------

@@ -207,11 +207,14 @@ def daily_money(events: DataFrame) -> DataFrame:
                       "purchase_users", "depositors")
 
 
-def daily_kpis(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """Per day with a session, deposit or purchase: DAU, money totals, net revenue, ARPDAU."""
-    sess = session_rows(sessions).groupBy(F.col("day").alias("date")).agg(
+def daily_kpis(sessions: DataFrame, events: DataFrame, unique: bool = False) -> DataFrame:
+    """Per day with a session, deposit or purchase: DAU, money totals, net revenue, ARPDAU.
+
+    ``unique`` inputs, such as the stored base tables, hold no copies and are not de-duplicated again.
+    """
+    sess = session_rows(sessions, dedupe=not unique).groupBy(F.col("day").alias("date")).agg(
         F.count_distinct("user_id").alias("dau"), F.sum("revenue").alias("revenue_sum"))
-    money = _money_by(event_rows(events), F.col("day").alias("date")).drop("purchase_users", "depositors")
+    money = _money_by(event_rows(events, dedupe=not unique), F.col("day").alias("date")).drop("purchase_users", "depositors")
     joined = sess.join(money, "date", "full")
     purchases_sum = F.coalesce("purchases_sum", _zero()).cast(MONEY)
     dau_col = F.coalesce("dau", F.lit(0)).cast("bigint")
@@ -222,14 +225,17 @@ def daily_kpis(sessions: DataFrame, events: DataFrame) -> DataFrame:
         ratio(purchases_sum, F.when(dau_col > 0, dau_col)).alias("arpdau"))
 
 
-def monthly_kpis(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """Per month with a session or purchase: MAU, mean DAU, stickiness, revenue, payers, ARPPU."""
-    sess = session_rows(sessions).withColumn("month", F.trunc("day", "month"))
+def monthly_kpis(sessions: DataFrame, events: DataFrame, unique: bool = False) -> DataFrame:
+    """Per month with a session or purchase: MAU, mean DAU, stickiness, revenue, payers, ARPPU.
+
+    ``unique`` inputs, such as the stored base tables, hold no copies and are not de-duplicated again.
+    """
+    sess = session_rows(sessions, dedupe=not unique).withColumn("month", F.trunc("day", "month"))
     daily = sess.groupBy("month", "day").agg(F.count_distinct("user_id").alias("dau"))
     act = daily.groupBy("month").agg(F.avg("dau").alias("avg_dau"))
     monthly = sess.groupBy("month").agg(F.count_distinct("user_id").alias("mau"),
                                         F.sum("revenue").alias("revenue"))
-    pay = (purchases(events).groupBy(F.trunc("day", "month").alias("month"))
+    pay = (purchases(events, dedupe=not unique).groupBy(F.trunc("day", "month").alias("month"))
            .agg(F.count_distinct("user_id").alias("purchase_users"), F.sum("amount").alias("purchase_amount")))
     joined = monthly.join(act, "month").join(pay, "month", "full")
     mau_col = F.coalesce("mau", F.lit(0)).cast("bigint")
@@ -243,18 +249,20 @@ def monthly_kpis(sessions: DataFrame, events: DataFrame) -> DataFrame:
         ratio(amount, F.when(users > 0, users)).alias("arppu"))
 
 
-def weekly_kpis(sessions: DataFrame, events: DataFrame) -> DataFrame:
+def weekly_kpis(sessions: DataFrame, events: DataFrame, unique: bool = False) -> DataFrame:
     """Per week (Monday) with a session or purchase: WAU, mean DAU, sessions, revenue, payers, ARPPU.
 
     The weekly counterpart of ``monthly_kpis``: counts and sums are 0 when
     absent, ratios unrounded and null on a zero divisor.
+
+    ``unique`` inputs, such as the stored base tables, hold no copies and are not de-duplicated again.
     """
-    sess = session_rows(sessions).withColumn("week", F.trunc("day", "week"))
+    sess = session_rows(sessions, dedupe=not unique).withColumn("week", F.trunc("day", "week"))
     daily = sess.groupBy("week", "day").agg(F.count_distinct("user_id").alias("dau"))
     act = daily.groupBy("week").agg(F.avg("dau").alias("avg_dau"))
     weekly = sess.groupBy("week").agg(F.count_distinct("user_id").alias("wau"), F.count("*").alias("sessions"),
                                       F.sum("revenue").alias("revenue"))
-    pay = (purchases(events).groupBy(F.trunc("day", "week").alias("week"))
+    pay = (purchases(events, dedupe=not unique).groupBy(F.trunc("day", "week").alias("week"))
            .agg(F.count_distinct("user_id").alias("purchase_users"), F.sum("amount").alias("purchase_amount")))
     joined = weekly.join(act, "week").join(pay, "week", "full")
     users = F.coalesce("purchase_users", F.lit(0)).cast("bigint")

@@ -7,10 +7,15 @@ on the returned DataFrame.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playerlens.operators import activity, cleaning, experiments, lifecycle, monetization, profiling, segmentation
 from playerlens.operators import prediction, timeline
+from playerlens.plans import landed
 from playerlens.plans import tables as writers
 from playerlens.session import output_path
 from playerlens.sources import database, landing
@@ -415,6 +420,17 @@ def incremental_daily_money(spark: SparkSession, folder: str, root: str | None =
                                            root or output_path(spark, "incremental_daily_money", folder))
 
 
+def player_day_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return writers.write_player_day_table(spark, t.play_sessions, t.wallet_events,
+                                          out or output_path(spark, "player_day_table", folder))
+
+
+def refresh_from_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return landed.refresh_from_landing(spark, _t(spark, folder).landing_lines,
+                                       root or output_path(spark, "refresh_from_landing", folder))
+
+
 # streams -----------------------------------------------------------------------
 
 def streaming_dau(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -442,28 +458,38 @@ def streaming_spend_alerts(spark: SparkSession, folder: str, root: str | None =
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
-def database_table_io(spark: SparkSession, folder: str, url: str | None = None,
-                      properties: dict[str, str] | None = None) -> DataFrame:
-    """Append the four entity tables to a database and read them back in parallel ranges.
+DATABASE_KEYS = {"players": "user_id", "play_sessions": "session_id", "wallet_events": "event_id", "ab_assignments": "user_id"}
 
-    Returns per table the rows written and read back. Without ``url`` the
-    target is an in-memory Derby database inside this Spark JVM, which only a
-    local-mode session can reach; pass a server URL on a cluster.
-    """
-    import uuid
-    from pyspark.sql import functions as F
 
+def _database_copies(spark: SparkSession, folder: str, url: str | None,
+                     properties: dict[str, str] | None) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Append the four entity tables to a database and read them back in parallel ranges: source and copy of each.
+
+    Without ``url`` the target is an in-memory Derby database inside this Spark
+    JVM, which only a local-mode session can reach; pass a server URL on a cluster.
+    """
     if url is None:
         url = f"jdbc:derby:memory:playerlens_{uuid.uuid4().hex[:12]};create=true"
         properties = {"driver": DERBY_DRIVER, **(properties or {})}
     props = {"preferTimestampNTZ": "true", **(properties or {})}
-    keys = {"players": "user_id", "play_sessions": "session_id", "wallet_events": "event_id",
-            "ab_assignments": "user_id"}
-    out = None
+    copies = {}
     for name, df in _t(spark, folder).entity_tables().items():
         database.write_database_table(df, url, name, properties=props)
-        back = database.read_database_table(spark, url, name, partition_column=keys[name], properties=props)
-        row = df.agg(F.count("*").alias("rows_written")).crossJoin(
-            back.agg(F.count("*").alias("rows_read"))).select(F.lit(name).alias("table_name"), "*")
-        out = row if out is None else out.unionByName(row)
-    return out
+        copies[name] = df, database.read_database_table(spark, url, name, partition_column=DATABASE_KEYS[name], properties=props)
+    return copies
+
+
+def database_table_io(spark: SparkSession, folder: str, url: str | None = None,
+                      properties: dict[str, str] | None = None) -> DataFrame:
+    """Copy the entity tables through a database and return per table the rows written and read back."""
+    rows = [df.agg(F.count("*").alias("rows_written")).crossJoin(back.agg(F.count("*").alias("rows_read")))
+            .select(F.lit(name).alias("table_name"), "*") for name, (df, back) in _database_copies(spark, folder, url, properties).items()]
+    return reduce(DataFrame.union, rows)
+
+
+def verify_database_copy(spark: SparkSession, folder: str, url: str | None = None,
+                         properties: dict[str, str] | None = None) -> DataFrame:
+    """Copy the entity tables through a database and show per column that every value survived."""
+    checks = [database.verify_copy(df, back).select(F.lit(name).alias("table_name"), "*")
+              for name, (df, back) in _database_copies(spark, folder, url, properties).items()]
+    return reduce(DataFrame.union, checks)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from playerlens.operators import cleaning
+from playerlens.operators.activity import session_minutes
 from playerlens.operators.cleaning import canonical_players, event_rows, session_rows
 from playerlens.operators.monetization import daily_kpis, daily_money
 from playerlens.operators.sqltext import EVENTS_CTE, PLAYERS_CTE, SESSIONS_CTE, with_ctes
@@ -107,6 +108,40 @@ def write_player_profile_table(spark: SparkSession, players: DataFrame, sessions
     return spark.read.parquet(out)
 
 
+def player_days(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per player and active day, from sessions and events without copies.
+
+    Both sides are summed up per player and day before they meet, so the join
+    needs no further shuffle and a busy account is one row a day.
+    """
+    played = session_rows(sessions, dedupe=False).groupBy("user_id", "day").agg(
+        F.count("*").alias("sessions"), F.sum(session_minutes()).alias("minutes"), F.sum("revenue").alias("revenue"))
+    kinds = {"deposit": "deposits", "purchase": "purchases", "bonus": "bonuses", "redeem": "redeems"}
+    of = lambda kind: F.col("event_type") == kind
+    money = event_rows(events, dedupe=False).groupBy("user_id", "day").agg(
+        F.count_if(of("deposit")).alias("deposit_count"), F.count_if(of("purchase")).alias("purchase_count"),
+        *[F.sum(F.when(of(kind), F.col("amount"))).alias(name) for kind, name in kinds.items()])
+    filled = lambda name, kind: F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+    return played.join(money, ["user_id", "day"], "full").select(
+        "user_id", "day", filled("sessions", "bigint"), filled("minutes", "double"), filled("revenue", MONEY),
+        filled("deposit_count", "bigint"), filled("deposits", MONEY), filled("purchase_count", "bigint"),
+        *[filled(name, MONEY) for name in ("purchases", "bonuses", "redeems")])
+
+
+def write_player_day_table(spark: SparkSession, sessions: DataFrame, events: DataFrame, out: str) -> DataFrame:
+    """Write the tables that metrics read, each replacing its last version, and return the last of them.
+
+    ``out/sessions`` and ``out/events`` hold every session and every event once,
+    otherwise as stored; metrics read them with ``unique=True``. ``out/player_days``
+    has one row per player and active day.
+    """
+    sessions.dropDuplicates(["session_id"]).write.mode("overwrite").parquet(f"{out}/sessions")
+    cleaning.earliest_deliveries(events).write.mode("overwrite").parquet(f"{out}/events")
+    days = player_days(spark.read.parquet(f"{out}/sessions"), spark.read.parquet(f"{out}/events"))
+    days.write.mode("overwrite").parquet(f"{out}/player_days")
+    return spark.read.parquet(f"{out}/player_days")
+
+
 def _arrivals(events: DataFrame) -> DataFrame:
     """Wallet events with their batch key: the received_at date as ``YYYY-MM-DD``."""
     return events.select(*EVENT_COLUMNS).withColumn(
@@ -196,3 +231,17 @@ SELECT p.user_id, p.registration_date, p.country, p.source, p.device, ss.f AS fi
        CASE WHEN ss.l IS NOT NULL THEN ss.l + 14 < (SELECT max(day) FROM s_base) END AS churned,
        CASE WHEN p.registration_date IS NOT NULL THEN CAST(coalesce(l.ltv, 0) AS DECIMAL(22,2)) END AS ltv_30
 FROM p_clean p LEFT JOIN ss USING (user_id) LEFT JOIN m USING (user_id) LEFT JOIN l USING (user_id)"""
+
+
+PLAYER_DAY_TABLE_SQL = with_ctes(SESSIONS_CTE, EVENTS_CTE) + """,
+s AS (SELECT user_id, day, count(*) AS sessions, sum(revenue) AS revenue,
+             sum((epoch_us(session_end) - epoch_us(session_start)) / 6e7) FILTER (WHERE session_end >= session_start) AS minutes
+      FROM s_base GROUP BY 1, 2),
+e AS (SELECT user_id, day, count(*) FILTER (WHERE event_type = 'deposit') AS dc, count(*) FILTER (WHERE event_type = 'purchase') AS pc,
+             sum(amount) FILTER (WHERE event_type = 'deposit') AS d, sum(amount) FILTER (WHERE event_type = 'purchase') AS p,
+             sum(amount) FILTER (WHERE event_type = 'bonus') AS b, sum(amount) FILTER (WHERE event_type = 'redeem') AS r
+      FROM e_base GROUP BY 1, 2)
+SELECT user_id, day, coalesce(sessions, 0) AS sessions, coalesce(minutes, 0) AS minutes, coalesce(revenue, 0) AS revenue,
+       coalesce(dc, 0) AS deposit_count, coalesce(d, 0) AS deposits, coalesce(pc, 0) AS purchase_count,
+       coalesce(p, 0) AS purchases, coalesce(b, 0) AS bonuses, coalesce(r, 0) AS redeems
+FROM s FULL JOIN e USING (user_id, day)"""
