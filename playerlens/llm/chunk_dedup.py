@@ -3,7 +3,9 @@
 A gear hash rolls over each text, and a chunk ends at the word end whose hash
 is the smallest in its neighbourhood. The cuts depend on the nearby text alone,
 so a passage is cut alike wherever it stands and whatever was inserted before
-it; where one word repeats over and over, all ends are equal and each is a cut. Chunks are counted by digest; the document with the smallest id keeps each,
+it; where one word repeats over and over, all ends are equal and each is a cut. In
+long stretches without white space, such as Thai text, the hash picks characters
+to take the place of word ends. Chunks are counted by digest; the document with the smallest id keeps each,
 and the others lose every run of repeated chunks that is long enough to be a
 passage rather than a phrase.
 """
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 32  # bytes that the rolling hash sees
 REACH = 3  # a cut has the smallest hash of this many word ends on either side
+LONG_STRETCH = 48  # bytes without a word end from which characters may take its place
 MIN_BYTES = 100  # shortest run of repeated chunks that is removed
 
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
@@ -41,10 +44,15 @@ def rolling_hash(data: np.ndarray) -> np.ndarray:
 def chunk_starts(text: bytes) -> np.ndarray:
     """Byte offsets at which the chunks of UTF-8 ``text`` start, 0 first; always between characters."""
     data = np.frombuffer(text, np.uint8)
-    ends = np.flatnonzero(_BLANK[data[:-1]] & ~_BLANK[data[1:]] | _IDEOGRAPH[data[1:]])
+    rolling = rolling_hash(data)
+    is_end = _BLANK[data[:-1]] & ~_BLANK[data[1:]] | _IDEOGRAPH[data[1:]]
+    stretches = np.diff(np.flatnonzero(np.concatenate([[True], is_end, [True]])))
+    in_long = np.repeat(stretches > LONG_STRETCH, stretches)[:len(is_end)]
+    is_end |= in_long & (data[1:] & 0xC0 != 0x80) & (rolling[:-1] >> np.uint32(29) == 0)
+    ends = np.flatnonzero(is_end)
     if not len(ends):
         return np.zeros(min(1, len(text)), np.int64)
-    h = rolling_hash(data)[ends]
+    h = rolling[ends]
     padded = np.pad(h.astype(np.uint64), REACH, constant_values=2**32)
     least = np.ones(len(h), bool)
     for k in range(1, REACH + 1):
@@ -93,7 +101,7 @@ def _cut(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.Recor
     for batch in batches:
         out = {"text": [], "n_chunks": [], "removed_bytes": [], "kept_in": []}
         for text, repeats in zip(batch.column(1), batch.column(2)):
-            whole, keeper = text.as_py() or b"", dict(repeats.as_py() or [])
+            whole, keeper = text.as_py() or b"", {r["d1"]: r["first"] for r in repeats.as_py() or []}
             starts = chunk_starts(whole)
             bounds, digests = np.append(starts, len(whole)), chunk_digests(whole, starts)[:, 0]
             runs = repeated_runs(digests, bounds, np.fromiter(keeper, np.int64, len(keeper)), min_bytes)
@@ -116,14 +124,14 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     ``text`` has lost the runs of at least ``min_bytes`` bytes of chunks that a
     document with a smaller id holds (listed in ``kept_in``) or that stand
     earlier in the same text. A full copy thus loses all its text. Null texts
-    stay null and empty ones empty. Ids are taken to be unique.
+    stay null and empty ones empty. Rows that repeat an id are treated alike.
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     chunks = docs.mapInArrow(_chunks, "id long, d1 long, d2 long")
     shared = (chunks.groupBy("d1", "d2").agg(F.min("id").alias("first"), F.count("*").alias("n"))
               .filter("n > 1").select("d1", "d2", "first"))
     repeats = (chunks.join(shared, ["d1", "d2"]).filter("id > first")
-               .groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("d1", "first"))).alias("repeats")))
+               .groupBy("id").agg(F.collect_set(F.struct("d1", "first")).alias("repeats")))
     return docs.join(repeats, "id", "left").select("id", "text", "repeats").mapInArrow(
         lambda batches: _cut(batches, min_bytes),
         "id long, text string, n_chunks long, removed_bytes long, kept_in array<long>")

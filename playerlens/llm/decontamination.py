@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -56,20 +57,6 @@ class Windows:
         return np.flatnonzero(hit), items
 
 
-def _scan(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        n_words, hits, items = [], [], []
-        for text in batch.column(1):
-            words = words_of(text.as_py())
-            found, owners = windows.hits(words)
-            n_words.append(len(words))
-            hits.append(found)
-            items.append(sorted(owners))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(n_words, pa.int64()), pa.array(hits, pa.list_(pa.int64())),
-             pa.array(items, pa.list_(pa.string()))], ["id", "n_words", "hits", "items"])
-
-
 def _items(benchmark: DataFrame, item_id: str, item_text: str) -> DataFrame:
     return benchmark.select(F.col(item_id).cast("string"), F.col(item_text).cast("binary")).dropna()
 
@@ -93,25 +80,28 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id
 
     ``hits`` lists the positions of words that lie inside a benchmark window,
     ``items`` the ids of the items they come from, as sorted strings. Items
-    without an id or a word, and null documents, match nothing. Ids are taken
-    to be unique.
+    without an id or a word, and null documents, match nothing. Every row is
+    judged by itself, also where an id repeats.
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    benchmark = _items(benchmark, item_id, item_text)
-    schema = "id long, n_words long, hits array<long>, items array<string>"
 
-    def scanned(block: list) -> DataFrame:
+    def scanner(block: list) -> Callable[[Column], Column]:
         sent = docs.sparkSession.sparkContext.broadcast(Windows(block, window))
-        return docs.mapInArrow(lambda batches: _scan(batches, sent.value), schema)
-
-    parts = [scanned(block) for block in _blocks(benchmark, block_words)] or [scanned([])]
-    if len(parts) == 1:
-        return parts[0]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
-    union = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    return found.groupBy("id").agg(F.max("n_words").alias("n_words"), union("hits"), union("items"))
+
+        @F.arrow_udf("n_words long, hits array<long>, items array<string>")
+        def scan(texts: pa.Array) -> pa.Array:
+            words = [words_of(x.as_py()) for x in texts]
+            hits, owners = zip(*map(sent.value.hits, words))
+            return pa.StructArray.from_arrays(
+                [pa.array(map(len, words), pa.int64()), pa.array(hits, pa.list_(pa.int64())),
+                 pa.array(map(sorted, owners), pa.list_(pa.string()))], ["n_words", "hits", "items"])
+
+        return scan
+
+    blocks = list(map(scanner, _blocks(_items(benchmark, item_id, item_text), block_words))) or [scanner([])]
+    found = docs.select("id", *[scan(F.col("text")).alias(f"found{k}") for k, scan in enumerate(blocks)])
+    union = lambda name: F.array_sort(reduce(F.array_union, [F.col(f"found{k}")[name] for k in range(len(blocks))])).alias(name)
+    return found.select("id", "found0.n_words", union("hits"), union("items"))
 
 
 def _without_words(text: bytes, hits: list[int]) -> str:

@@ -5,11 +5,14 @@ on its own: pieces are placed longest first into the open sequence that they
 fill best. When none has room, the length with the least expected cost per
 token is opened, and at the end every sequence shrinks to the shortest
 permitted length that holds its contents.
+
+A long sequence costs more per token, because attention grows with the square of
+its length; a short one leaves less room for the pieces that would fill it up.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 LENGTHS = (1024, 2048, 4096, 8192)
 OVERHEAD = 32  # cost of a sequence besides its length, in tokens
+ATTENTION = 24_576  # length at which attention costs as much as all else (six times a model width of 4,096)
 GROUP_DOCS = 20_000  # documents packed together, on average
 
 
@@ -28,29 +32,39 @@ def byte_tokens(text: str) -> Column:
     return F.when(size > 0, size + 1)
 
 
-def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, overhead: int = OVERHEAD) -> tuple[list[int], list[int]]:
+def cost(length: int) -> float:
+    """The cost of training on a sequence, in tokens of a very short one."""
+    return OVERHEAD + length * (1 + length / ATTENTION)
+
+
+def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[int], list[int]]:
     """Pack pieces into sequences: the sequence of each piece, and the length of each sequence.
 
     No piece may be longer than the greatest of ``lengths``. Equal pieces keep
     their order, so the result depends on the input alone.
     """
     lengths = sorted(lengths)
+    falling = -np.sort(-np.asarray(sizes, dtype=np.int64))
     order = np.argsort(-np.asarray(sizes, dtype=np.int64), kind="stable").tolist()
-    place, room, chosen, left = [0] * len(sizes), [], [], int(sum(sizes))
+    rising, smaller = falling[::-1].tolist(), [0, *np.cumsum(falling[::-1]).tolist()]
+    place, room, chosen = [0] * len(sizes), [], []
     open_: list[tuple[int, int]] = []  # (room, sequence), ascending
-    for k in order:
+    for done, k in enumerate(order):
         size = sizes[k]
         at = bisect_left(open_, (size, -1))
         if at < len(open_):
             free, sequence = open_.pop(at)
         else:
-            # What is still to be placed limits how full a new sequence can get.
-            free = min((c for c in lengths if c >= size), key=lambda c: ((c + overhead) / max(1, min(c, left)), -c))
+            def per_token(length: int) -> float:
+                # The room left over can only be filled by later pieces that are small enough.
+                later = smaller[min(bisect_right(rising, length - size), len(order) - done - 1)]
+                return cost(length) / (size + min(length - size, later))
+
+            free = min((c for c in lengths if c >= size), key=per_token)
             sequence = len(chosen)
             chosen.append(free)
             room.append(free)
         place[k] = sequence
-        left -= size
         room[sequence] = free - size
         if room[sequence]:
             insort(open_, (room[sequence], sequence))

@@ -96,7 +96,7 @@ def test_short_pages_lose_a_large_frame_and_copies_stay_whole(spark):
 
 
 def test_passages_are_cut_alike_after_insertions(spark):
-    passage = text(60, 7)
+    passage = text(60, 555)
     texts = [f"{text(90, k)} {text(k, 700 + k)} {passage} {text(50, 100 + k)}" for k in range(20)] + [text(200, 300), None, "", "kurz"]
     got = {r["id"]: r for r in chunk_dedup.drop_repeated_passages(frame(spark, texts)).collect()}
     assert got[0]["text"] == texts[0] and got[20]["text"] == texts[20] and got[21]["text"] is None and got[22]["text"] == ""
@@ -105,6 +105,40 @@ def test_passages_are_cut_alike_after_insertions(spark):
         assert got[k]["text"].startswith(text(85, k)) and got[k]["text"].endswith(text(50, 100 + k)[-200:])
 
 
+def test_repeated_rows_and_text_without_spaces_lose_shared_passages(spark):
+    passage = text(60, 555)
+    rows = [(0, passage), (1, f"{text(40, 1)} {passage}"), (1, f"{text(40, 1)} {passage}"), (2, text(50, 2)), (2, text(50, 2))]
+    # Made-up Thai letters without a space.
+    thai = lambda n, seed: "".join(chr(0xE01 + k) for k in np.random.default_rng(seed).integers(0, 40, n))
+    rows += [(10 + k, thai(200, k) + thai(300, 99) + thai(150, 50 + k)) for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = chunk_dedup.drop_repeated_passages(docs).collect()
+    assert len(got) == len(rows)
+    removed = {r["id"]: r["removed_bytes"] for r in got}
+    assert removed[0] == removed[2] == removed[10] == 0 and removed[1] > len(passage) / 2
+    assert all(450 < removed[10 + k] <= 900 for k in range(1, 5))  # of the 900 bytes that all five share
+
+
+def test_blocks_of_the_benchmark_do_not_change_the_result(spark):
+    items = spark.createDataFrame([(f"i{k}", text(30, 900 + k)) for k in range(4)], "item_id string, text string")
+    leak = f"{text(20, 1)} {text(30, 900)} {text(30, 903)}"
+    docs = spark.createDataFrame([(1, leak), (1, leak), (1, text(40, 2)), (2, None)], "doc_id long, text string")
+    whole, parts = [sorted(map(tuple, decontamination.find_benchmark_text(docs, items, block_words=n).collect())) for n in (10**6, 1)]
+    assert whole == parts and [r[3] for r in whole].count(["i0", "i3"]) == 2 and len(whole) == 4
+
+
+def test_packing_with_several_lengths_costs_less_than_with_one():
+    sizes = np.random.default_rng(6).lognormal(6.3, 1.1, 4000).astype(int).clip(1, 8192).tolist()
+    place, lengths = packing.pack(sizes)
+    used = np.bincount(place, sizes)
+    assert (used <= lengths).all() and used.sum() == sum(sizes) and len(set(lengths)) == 4
+    total = sum(map(packing.cost, lengths))
+    one = packing.pack(sizes, [8192])[1]  # the only length that holds every piece
+    shortest = [min(c for c in packing.LENGTHS if c >= n) for n in sizes]
+    apart = [packing.pack([n for n, s in zip(sizes, shortest) if s == c], [c])[1] for c in packing.LENGTHS]
+    assert total < 0.9 * sum(map(packing.cost, one)) and total < 0.9 * sum(packing.cost(c) for found in apart for c in found)
+
+
 @pytest.mark.parametrize("t", [t for t in ODD if t])
 def test_chunks_cover_the_text_between_characters(t):
     data = t.encode()
