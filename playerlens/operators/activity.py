@@ -235,12 +235,13 @@ def session_length_histogram(sessions: DataFrame, bins: int = 20) -> DataFrame:
     """
     valid = F.col("session_end").isNotNull() & (F.col("session_end") >= F.col("session_start"))
     g = (_games(sessions).filter(valid)
-         .withColumn("us", F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end"))))
+         .withColumn("us", F.timestamp_diff("MICROSECOND", F.col("session_start"), F.col("session_end")))
+         .groupBy("game_played", "us").agg(F.count("*").alias("sessions")))  # games are few, so counted before the join
     ranges = g.groupBy("game_played").agg(F.min("us").alias("lo_us"), F.max("us").alias("hi_us"))
     b = F.when(F.col("hi_us") == F.col("lo_us"), 1).otherwise(
         F.least(F.expr(f"(us - lo_us) * {bins} div (hi_us - lo_us)") + 1, F.lit(bins)))
     counted = (g.join(ranges, "game_played").groupBy("game_played", b.cast("int").alias("bin"))
-               .agg(F.count("*").alias("n")))
+               .agg(F.sum("sessions").alias("n")))
     grid = ranges.select("game_played", "lo_us", "hi_us", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     width = (F.col("hi_us") - F.col("lo_us")) / F.lit(float(bins))
     return (grid.join(counted, ["game_played", "bin"], "left")

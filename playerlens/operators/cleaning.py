@@ -19,6 +19,8 @@ a full shuffle of the session table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -173,39 +175,25 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
 
     Primary keys count rows minus distinct non-null keys, required columns
     count nulls, user references count rows whose user_id is not a player.
-    Each table is scanned once for its counts; references are checked on
+    Each table is scanned once for its counts and once for its references, which are checked on
     per-user row counts, so a very active account is one row in the join.
     """
-    spark_frames = []
+    reports = []
     players_ids = tables["players"].filter(F.col("user_id").isNotNull()).select("user_id").distinct()
     for name in ("players", "play_sessions", "wallet_events", "ab_assignments"):
         df = tables[name]
-        aggs = [F.count("*").alias("rows")]
         pk = _PRIMARY_KEYS.get(name)
-        if pk:
-            aggs.append(F.count_distinct(pk).alias("pk_distinct"))
-        cols = [c for c in df.columns if (name, c) not in _EXEMPT_NOT_NULL]
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in cols]
-        row = df.agg(*aggs)
-        parts = []
-        if pk:
-            parts.append(row.select(F.lit(f"pk:{pk}").alias("constraint_name"),
-                                    (F.col("rows") - F.col("pk_distinct")).alias("violations")))
-        for c in cols:
-            parts.append(row.select(F.lit(f"not_null:{c}").alias("constraint_name"),
-                                    F.col(f"nn_{c}").alias("violations")))
+        found = {f"pk:{pk}": F.count("*") - F.count_distinct(pk)} if pk else {}
+        found |= {f"not_null:{c}": F.count_if(F.col(c).isNull()) for c in df.columns if (name, c) not in _EXEMPT_NOT_NULL}
+        # One row with all counts, turned on its side: the table is read once for all of them.
+        counts = df.agg(F.array(*[F.struct(F.lit(rule).alias("constraint_name"), n.cast("bigint").alias("violations"))
+                                  for rule, n in found.items()]).alias("found")).select(F.inline("found"))
+        reports.append(counts.select(F.lit(name).alias("table_name"), "*"))
         if name != "players":
             per_user = df.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("n"))
-            orphans = per_user.join(players_ids, "user_id", "left_anti").agg(
-                F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
-            parts.append(orphans.select(F.lit("fk:user_id").alias("constraint_name"), "violations"))
-        for p in parts:
-            spark_frames.append(p.select(F.lit(name).alias("table_name"), "constraint_name",
-                                         F.col("violations").cast("bigint").alias("violations")))
-    out = spark_frames[0]
-    for f in spark_frames[1:]:
-        out = out.unionByName(f)
-    return out
+            orphans = per_user.join(players_ids, "user_id", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
+            reports.append(orphans.select(F.lit(name).alias("table_name"), F.lit("fk:user_id").alias("constraint_name"), "violations"))
+    return reduce(DataFrame.union, reports)
 
 
 # --- DuckDB check statements ---------------------------------------------------

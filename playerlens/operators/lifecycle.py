@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playerlens.functions.numeric import minutes_between, ratio, rounded_percent, rounded_ratio
 from playerlens.operators.cleaning import canonical_players, event_rows, session_rows
-from playerlens.operators.ranking import exact_quantiles
+from playerlens.operators.ranking import exact_quantiles, stored
 from playerlens.operators.sqltext import EVENTS_CTE, PLAYERS_CTE, SESSIONS_CTE, round_div, with_ctes
 
 RETENTION_DAYS = (1, 7, 30)
@@ -143,10 +143,10 @@ def funnel_summary(players: DataFrame, sessions: DataFrame, events: DataFrame) -
     Medians are exact, from a distributed rank rather than one task holding
     every player's gap.
     """
-    per_user = _first_times(players, sessions, events).select(
+    per_user = stored(_first_times(players, sessions, events).select(
         "user_id", "registration_date", "first_session", "first_purchase",
         minutes_between(F.col("registration_date").cast("timestamp_ntz"), F.col("first_session")).alias("gap1"),
-        minutes_between(F.col("first_session"), F.col("first_purchase")).alias("gap2"))
+        minutes_between(F.col("first_session"), F.col("first_purchase")).alias("gap2")))
     counts = per_user.agg(
         F.count("registration_date").alias("registered"),
         F.count("first_session").alias("with_session"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.functions.numeric import minutes_between
+from playerlens.operators.activity import session_minutes
 from playerlens.operators.cleaning import canonical_players, event_rows, session_rows
 
 CHURN_FEATURES = ["recency", "sessions_7", "sessions_14", "sessions_30", "active_days_30", "sessions_all",
@@ -100,33 +101,34 @@ def ltv30_prediction(players: DataFrame, sessions: DataFrame, events: DataFrame,
 
     A gradient-boosted regression is trained on players whose first
     ``horizon`` days lie within the data, target = purchases dated in
-    [registration, registration + horizon). Every player with a registration
-    date and a complete early window is scored; ``actual_ltv_30`` is filled
-    where the 30 days are complete.
+    [registration, registration + horizon). Every player whose first
+    ``early_days`` days lie within the data is scored; ``actual_ltv_30`` is
+    filled where the 30 days are complete. Players who registered before the
+    first day of data are left out, as their first days were not recorded.
+    Without anyone to train on, predictions are null.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import GBTRegressor
 
     attrs = canonical_players(players).filter(F.col("registration_date").isNotNull())
-    end = session_rows(sessions, dedupe=False).agg(F.max("day").alias("data_end"))
-    sess = session_rows(sessions).join(attrs.select("user_id", "registration_date"), "user_id")
-    d = F.datediff("day", "registration_date")
-    valid = F.col("session_end").isNotNull() & (F.col("session_end") >= F.col("session_start"))
-    early_s = sess.filter((d >= 0) & (d < early_days)).groupBy("user_id").agg(
-        F.count("*").alias("sessions_7"), F.count_distinct("day").alias("active_days_7"),
-        F.sum(F.when(valid, minutes_between("session_start", "session_end"))).alias("minutes_7"))
-    ev = event_rows(events).join(attrs.select("user_id", "registration_date"), "user_id")
-    de = F.datediff("day", "registration_date")
+    span = session_rows(sessions, dedupe=False).agg(F.min("day").alias("data_start"), F.max("day").alias("data_end"))
+    registered = attrs.select("user_id", "registration_date")
+    age = F.datediff("day", "registration_date")
+    early = lambda name: F.sum(F.when(age < early_days, F.col(name)))
+    # Both sides are one row per player and day before they meet the registration date.
+    played = session_rows(sessions).groupBy("user_id", "day").agg(F.count("*").alias("sessions"), F.sum(session_minutes()).alias("minutes"))
+    early_s = played.join(registered, "user_id").filter((age >= 0) & (age < early_days)).groupBy("user_id").agg(
+        F.sum("sessions").alias("sessions_7"), F.count("*").alias("active_days_7"), F.sum("minutes").alias("minutes_7"))
     pur, dep = F.col("event_type") == "purchase", F.col("event_type") == "deposit"
-    money = ev.filter(de >= 0).groupBy("user_id").agg(
-        F.sum(F.when(pur & (de < early_days), F.col("amount"))).cast("double").alias("purchases_7"),
-        F.count_if(pur & (de < early_days)).alias("purchase_count_7"),
-        F.sum(F.when(dep & (de < early_days), F.col("amount"))).cast("double").alias("deposits_7"),
-        F.count_if(dep & (de < early_days)).alias("deposit_count_7"),
-        F.sum(F.when(pur & (de < horizon), F.col("amount"))).cast("double").alias("ltv"))
+    daily = event_rows(events).filter(pur | dep).groupBy("user_id", "day").agg(
+        F.sum(F.when(pur, F.col("amount"))).cast("double").alias("purchases"), F.count_if(pur).alias("purchase_count"),
+        F.sum(F.when(dep, F.col("amount"))).cast("double").alias("deposits"), F.count_if(dep).alias("deposit_count"))
+    money = daily.join(registered, "user_id").filter((age >= 0) & (age < horizon)).groupBy("user_id").agg(
+        *[early(name).alias(f"{name}_7") for name in ("purchases", "purchase_count", "deposits", "deposit_count")],
+        F.sum("purchases").alias("ltv"))
     base = (attrs.join(early_s, "user_id", "left").join(money, "user_id", "left")
-            .crossJoin(F.broadcast(end))
+            .crossJoin(F.broadcast(span)).filter("registration_date >= data_start")
             .withColumn("is_android", (F.col("device") == "android").cast("double"))
             .withColumn("is_ios", (F.col("device") == "ios").cast("double"))
             .withColumn("is_web", (F.col("device") == "web").cast("double"))
@@ -139,8 +141,11 @@ def ltv30_prediction(players: DataFrame, sessions: DataFrame, events: DataFrame,
         VectorAssembler(inputCols=LTV_FEATURES, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed),
     ])
-    model = spec.fit(train)
-    scored = model.transform(base.filter(early_done))
+    scored = base.filter(early_done)
+    if train.isEmpty():
+        scored = scored.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = spec.fit(train).transform(scored)
     return scored.select("user_id", "registration_date",
-                         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_ltv_30"),
+                         F.when(F.col("prediction").isNotNull(), F.greatest(F.col("prediction"), F.lit(0.0))).alias("predicted_ltv_30"),
                          F.when(mature, F.col("ltv")).alias("actual_ltv_30"))

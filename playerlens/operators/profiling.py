@@ -94,6 +94,8 @@ def amount_histogram(events: DataFrame, bins: int = 20) -> DataFrame:
     edge always lands in the upper bin; the maximum goes to the last bin.
     """
     ev = event_rows(events).filter(F.col("event_type").isNotNull() & F.col("amount").isNotNull())
+    # Types are few and busy, so their events are counted per amount before they meet the ranges.
+    ev = ev.groupBy("event_type", "amount").agg(F.count("*").alias("events"))
     cents = (F.col("amount") * 100).cast("long")
     ranges = ev.groupBy("event_type").agg(F.min("amount").alias("lo0"), F.max("amount").alias("hi0"))
     lo_c, hi_c = (F.col("lo0") * 100).cast("long"), (F.col("hi0") * 100).cast("long")
@@ -101,7 +103,7 @@ def amount_histogram(events: DataFrame, bins: int = 20) -> DataFrame:
         F.least(F.expr(f"(amount_cents - lo_c) * {bins} div (hi_c - lo_c)") + 1, F.lit(bins)))
     counted = (ev.withColumn("amount_cents", cents).join(ranges, "event_type")
                .withColumn("lo_c", lo_c).withColumn("hi_c", hi_c)
-               .groupBy("event_type", b.cast("int").alias("bin")).agg(F.count("*").alias("n")))
+               .groupBy("event_type", b.cast("int").alias("bin")).agg(F.sum("events").alias("n")))
     grid = ranges.select("event_type", "lo0", "hi0", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     width = (F.col("hi0") - F.col("lo0")) / F.lit(bins)
     return (grid.join(counted, ["event_type", "bin"], "left")

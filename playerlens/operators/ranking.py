@@ -30,6 +30,13 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once below the checkpoint folder and read back, for steps that need the same rows several times."""
+    path = f"{checkpoint_root(df.sparkSession)}/playerlens/ranks/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def rank_rows(df: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = (),
               partitions: int | None = None) -> DataFrame:
     """Add ``_rank`` (0-based position in ``order`` within ``groups``) and ``_n`` (group size).
@@ -46,9 +53,7 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], groups: Sequence[str
              .withColumn("_pos", F.monotonically_increasing_id()
                          - F.col("_pid").cast("long") * F.lit(_PARTITION_SHIFT)))
     # Range boundaries are sampled anew for every shuffle, so the numbered rows are written once and read by both sides.
-    path = f"{checkpoint_root(spark)}/playerlens/ranks/{uuid.uuid4().hex}"
-    local.write.parquet(path)
-    local = spark.read.schema(local.schema).parquet(path)
+    local = stored(local)
     counts = local.groupBy("_pid", *groups).agg(F.count("*").alias("_cnt"), F.min("_pos").alias("_first"))
     by_group = Window.partitionBy(*groups) if groups else Window.partitionBy()
     before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

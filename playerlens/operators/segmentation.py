@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerlens.operators.cleaning import canonical_players, event_rows, session_rows
-from playerlens.operators.ranking import ntile, rank_rows
+from playerlens.operators.ranking import ntile, rank_rows, stored
 from playerlens.operators.sqltext import EVENTS_CTE, PLAYERS_CTE, SESSIONS_CTE, with_ctes
 
 
@@ -65,6 +65,7 @@ def rfm_scores(players: DataFrame, sessions: DataFrame, events: DataFrame, as_of
     if nulls_as_zero:
         values = values.fillna(0, subset=["frequency"]).withColumn(
             "monetary", F.coalesce(F.col("monetary"), F.lit(0).cast("decimal(22,2)")))
+    values = stored(values)  # ranked three times
     orders = {
         "r_score": [F.col("recency").desc_nulls_first(), F.col("user_id").asc()],
         "f_score": [F.col("frequency").asc_nulls_last(), F.col("user_id").asc()],

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from playerlens.functions.text import lower_text
 from playerlens.operators import activity, cleaning, monetization, prediction, profiling, segmentation
 from playerlens.plans import jobs
 from playerlens.sources.tables import Tables
@@ -68,13 +71,56 @@ def test_churn_propensity_auc(spark, tables):
     assert auc >= 0.70
 
 
-def test_ltv_prediction_and_segments_cover_players(spark):
+def test_session_quantiles_rank_error(tables):
+    lengths = (cleaning.session_rows(tables.play_sessions).select(
+        lower_text("game_played").alias("game"), activity.session_minutes().alias("m")).dropna().toPandas())
+    got = activity.approx_session_quantiles(tables.play_sessions).toPandas().set_index("game_played")
+    assert set(got.index) == set(lengths.game)
+    for game, found in lengths.groupby("game"):
+        for q, value in zip((0.5, 0.9, 0.99), got.loc[game].filter(regex="^p|median").tolist()):
+            assert _rank_ok(found.m.tolist(), q, value)
+
+
+def test_ltv_prediction_follows_the_first_month(tables):
+    found = prediction.ltv30_prediction(tables.players, tables.play_sessions, tables.wallet_events).toPandas()
+    first_day = cleaning.session_rows(tables.play_sessions).agg(F.min("day")).first()[0]
+    assert found.registration_date.min() >= first_day and found.user_id.is_unique and (found.predicted_ltv_30 >= 0).all()
+    bought = cleaning.purchases(tables.wallet_events).select("user_id", "day", "amount").toPandas().merge(found, on="user_id")
+    age = (pd.to_datetime(bought.day) - pd.to_datetime(bought.registration_date)).dt.days
+    spent = bought[(age >= 0) & (age < 30)].groupby("user_id").amount.sum().astype(float)
+    grown = found.dropna(subset=["actual_ltv_30"]).set_index("user_id")
+    assert (grown.actual_ltv_30 - spent.reindex(grown.index).fillna(0)).abs().max() < 1e-6
+    assert 0 < len(grown) < len(found) and grown.predicted_ltv_30.corr(grown.actual_ltv_30) > 0.4
+
+
+def test_predictions_on_a_few_days_of_data(tables):
+    few = tables.play_sessions.filter("session_start < '2026-02-20'")
+    scores = prediction.churn_propensity(tables.players, few, tables.wallet_events)
+    assert {r[0] for r in scores.select("churn_probability").distinct().collect()} == {prediction.UNKNOWN}
+    ltv = prediction.ltv30_prediction(tables.players, few, tables.wallet_events)
+    assert ltv.count() > 0 and ltv.dropna(subset=["predicted_ltv_30"]).isEmpty()
+    none = tables.play_sessions.limit(0)
+    assert prediction.churn_propensity(tables.players, none, tables.wallet_events).isEmpty()
+    assert prediction.ltv30_prediction(tables.players, none, tables.wallet_events).isEmpty()
+
+
+def test_purchasers_without_amounts_count_as_zero(tables):
+    events = tables.wallet_events.filter("lower(event_type) = 'purchase' and user_id is not null").limit(3)
+    assert {r[0] for r in monetization.approx_top_spenders(events.withColumn(
+        "amount", F.lit(None).cast("decimal(12,2)"))).select("total_estimate").collect()} == {0.0}
+
+
+def test_segments_are_nearest_to_their_centre(spark):
     t = Tables(spark, data_dir("sf0.001"))
-    ltv = prediction.ltv30_prediction(t.players, t.play_sessions, t.wallet_events)
-    assert ltv.filter(F.col("predicted_ltv_30") < 0).count() == 0 and ltv.count() > 0
-    seg = segmentation.rfm_kmeans_segments(t.players, t.play_sessions, t.wallet_events, k=4)
-    assert seg.count() == cleaning.canonical_players(t.players).count()
-    assert {r[0] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+    found = segmentation.rfm_kmeans_segments(t.players, t.play_sessions, t.wallet_events, k=4).toPandas()
+    assert len(found) == cleaning.canonical_players(t.players).count() and set(found.segment) == {0, 1, 2, 3}
+    values = found[["recency", "frequency", "monetary"]].astype(float)
+    values["recency"] = values["recency"].fillna(values["recency"].max() + 1)
+    points = np.log1p(values.fillna(0).clip(lower=0))
+    points = ((points - points.mean()) / points.std()).to_numpy()
+    centres = np.stack([points[found.segment == k].mean(axis=0) for k in range(4)])
+    nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == found.segment).mean() > 0.98
 
 
 def test_database_round_trip(spark):

@@ -59,3 +59,8 @@ def test_scan_is_pruned_and_filtered(spark):
     scan = [l for l in _plan(spark, "dau") if "FileScan parquet" in l][0]
     assert "ReadSchema: struct<user_id:bigint,session_start:timestamp_ntz>" in scan
     assert "PushedFilters: [IsNotNull(user_id)]" in scan
+
+
+def test_constraints_read_each_table_twice_at_most(spark):
+    scans = [l for l in _plan(spark, "check_constraints") if "FileScan parquet" in l]
+    assert len(scans) <= 10  # counts of four tables, references of three, and the players these are held against
