@@ -38,6 +38,8 @@ BANDS, ROWS = 32, 4  # a pair at similarity 0.75 shares no bucket with probabili
 SAMPLES = 256  # MinHash samples folded into a sketch; the bands use the first BANDS * ROWS
 SKETCH_BITS = 1024
 SLACK = 0.13  # over four standard errors of a sketch's estimate at the threshold
+BATCH = 1024  # documents that a worker describes at once
+SALTS = 16  # tasks that a large group of equal documents is dealt to, at most
 BLOCK = 2048  # documents of one bucket compared in one group
 
 _RNG = np.random.default_rng(20)
@@ -110,8 +112,14 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]), flat)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for k in range(0, len(batch), BATCH):
+            yield batch.slice(k, BATCH)
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _small(batches):
         sizes, digests, samples = [], [], []
         for text in batch.column(1):
             shingles = shingle_set(text.as_py())
@@ -133,7 +141,7 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _small(batches):
         sets = [shingle_set(text.as_py()).view(np.int64) for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
@@ -201,7 +209,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     """
     docs = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     described = written(describe(docs), "described")
-    distinct = described.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("id"))
+    distinct = described.filter("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     originals = written(described.join(distinct, ["digest", "id"], "left_semi")
                         .dropDuplicates(["id"]).select("id", "keys", "sketch"), "originals")
     members = originals.select("id", F.explode("keys").alias("key"))
@@ -232,8 +240,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     links = links.union(across)
     components = written(connected_components(links), "components")
 
-    of_copies = distinct.select(F.col("digest"), F.col("id").alias("first"))
-    return (described.select("id", "n_shingles", "digest").join(of_copies, "digest", "left")
-            .join(components, F.col("first") == F.col("node"), "left")
-            .select("id", "n_shingles", F.coalesce("component", "first", "id").alias("component"))
+    # A digest that many documents share is dealt out by a salt; one without copies has its document's own.
+    salt = F.pmod(F.xxhash64("id"), F.lit(SALTS))
+    salts = F.when(F.col("n") > 1, F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).otherwise(F.array(salt))
+    groups = distinct.join(components, F.col("id") == F.col("node"), "left").select(
+        "digest", F.explode(salts).alias("salt"), F.coalesce("component", "id").alias("component"))
+    with_shingles = described.filter("digest is not null").select("id", "n_shingles", "digest", salt.alias("salt")).join(
+        groups, ["digest", "salt"]).select("id", "n_shingles", "component")
+    return (with_shingles.union(described.filter("digest is null").select("id", "n_shingles", F.col("id").alias("component")))
             .withColumn("kept", F.col("id").eqNullSafe(F.col("component"))))
