@@ -6,17 +6,27 @@ upper bound. Quintiles are exact over all players and follow PostgreSQL's
 null placement (nulls are largest), with ties broken by ``user_id``; they are
 computed with the distributed rank of ``ranking`` rather than an
 unpartitioned window, so no task holds every player.
+
+``segment_cube`` counts players, sessions and money for every combination of
+segment attributes, subtotals included.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playerlens.functions.text import lower_text
+from playerlens.operators.activity import session_minutes
 from playerlens.operators.cleaning import canonical_players, event_rows, session_rows
 from playerlens.operators.ranking import ntile, rank_rows, stored
-from playerlens.operators.sqltext import EVENTS_CTE, PLAYERS_CTE, SESSIONS_CTE, with_ctes
+from playerlens.operators.sqltext import EVENTS_CTE, PLAYERS_CTE, SESSIONS_CTE, clean, with_ctes
+
+PLAYER_DIMENSIONS = ("country", "source", "device")
+CUBE_DIMENSIONS = ("month", *PLAYER_DIMENSIONS, "game_played")
 
 
 def rfm_values(players: DataFrame, sessions: DataFrame, events: DataFrame, as_of=None,
@@ -125,6 +135,34 @@ def rfm_kmeans_segments(players: DataFrame, sessions: DataFrame, events: DataFra
                       relabel[F.col("cluster")].alias("segment"), dist.alias("distance"))
 
 
+def _subsets(names) -> list[list[str]]:
+    return [list(chosen) for n in range(len(names) + 1) for chosen in combinations(names, n)]
+
+
+def segment_cube(players: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Players, sessions, minutes and net revenue for every subset of month, country, source, device and game.
+
+    Players cannot be added up over months or games, but they can over their own
+    attributes, which each of them has once. So sessions are first summed up per
+    player for every choice of month and game. Each such row stands for one player,
+    and the rest of the cube only adds rows up: no step counts distinct players.
+    """
+    totals = ("sessions", "minutes", "revenue")
+    spent = session_rows(sessions).groupBy("user_id", F.trunc("day", "month").alias("month"), lower_text("game_played").alias("game_played")).agg(
+        F.count("*").alias("sessions"), F.sum(session_minutes()).alias("minutes"), F.sum("revenue").alias("revenue"))
+    player = ["user_id", *PLAYER_DIMENSIONS]
+    by_player = spent.join(canonical_players(players).select(*player), "user_id", "left").groupingSets(
+        [[*player, *chosen] for chosen in _subsets(["month", "game_played"])], *player, "month", "game_played").agg(
+        *[(F.grouping(name) == 0).alias(f"by_{name}") for name in ("month", "game_played")], *[F.sum(name).alias(name) for name in totals])
+    activity = ["month", "game_played", "by_month", "by_game_played"]
+    cells = by_player.groupingSets([[*activity, *chosen] for chosen in _subsets(PLAYER_DIMENSIONS)], *activity, *PLAYER_DIMENSIONS).agg(
+        *[(F.grouping(name) == 0).alias(f"by_{name}") for name in PLAYER_DIMENSIONS],
+        F.count("*").alias("players"), *[F.sum(name).alias(name) for name in totals])
+    chosen = F.concat_ws(",", *[F.when(F.col(f"by_{name}"), name) for name in CUBE_DIMENSIONS])
+    return cells.select(chosen.alias("dimensions"), *CUBE_DIMENSIONS, "players", "sessions", F.coalesce("minutes", F.lit(0.0)).alias("minutes"),
+                        F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+
+
 # --- DuckDB check statements ---------------------------------------------------
 
 RFM_SCORES_SQL = with_ctes(PLAYERS_CTE, SESSIONS_CTE, EVENTS_CTE) + """,
@@ -143,3 +181,12 @@ t AS (SELECT user_id,
              CAST(ntile(5) OVER (ORDER BY monetary ASC NULLS LAST, user_id) AS INTEGER) AS m_score FROM v)
 SELECT user_id, r_score, f_score, m_score,
        CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_score FROM t"""
+
+SEGMENT_CUBE_SQL = with_ctes(PLAYERS_CTE, SESSIONS_CTE) + f""",
+s AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, country, source, device, lower({clean('game_played')}) AS game_played,
+             user_id, revenue, CASE WHEN session_end >= session_start THEN (epoch_us(session_end) - epoch_us(session_start)) / 6e7 END AS minutes
+      FROM s_base LEFT JOIN p_clean USING (user_id))
+SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({name}) = 0 THEN '{name}' END" for name in CUBE_DIMENSIONS)}) AS dimensions,
+       {", ".join(CUBE_DIMENSIONS)}, count(DISTINCT user_id) AS players, count(*) AS sessions,
+       coalesce(sum(minutes), 0) AS minutes, CAST(coalesce(sum(revenue), 0) AS DECIMAL(22,2)) AS revenue
+FROM s GROUP BY CUBE ({", ".join(CUBE_DIMENSIONS)})"""

@@ -17,6 +17,7 @@ from pyspark.sql.types import DecimalType
 
 from playerlens.functions.text import lower_text
 from playerlens.operators.cleaning import event_rows, session_rows
+from playerlens.operators.ranking import exact_quantiles, stored
 from playerlens.operators.sqltext import EVENTS_CTE, SESSIONS_CTE, clean, with_ctes
 
 MONEY = DecimalType(22, 2)
@@ -55,6 +56,18 @@ def latest_before(rows: DataFrame, at: str, candidate: Column, name: str, hours:
     return so_far(rows, at, candidate, F.max, F.greatest, name, hours=hours)
 
 
+def following(rows: DataFrame, at: str, step: str, name: str, hours: int = BLOCK_HOURS) -> DataFrame:
+    """Add ``name``: the player's next ``step`` after this row's own, null for the last one.
+
+    ``step`` is a struct that starts with the time ``at`` and has no equal among the player's rows.
+    """
+    rows = rows.withColumn("_block", F.floor(microseconds(at) / (hours * HOUR_US)))
+    openings = (rows.groupBy("user_id", "_block").agg(F.min(step).alias("_first"))
+                .select("user_id", "_block", F.lead("_first").over(Window.partitionBy("user_id").orderBy("_block")).alias("_later")))
+    in_block = F.lead(step).over(Window.partitionBy("user_id", "_block").orderBy(step))
+    return rows.join(openings, ["user_id", "_block"]).withColumn(name, F.coalesce(in_block, "_later")).drop("_block", "_later")
+
+
 def purchase_games(events: DataFrame, sessions: DataFrame, hours: int = BLOCK_HOURS) -> DataFrame:
     """Every purchase with the session that its player had started last, and whether it was still running.
 
@@ -132,6 +145,28 @@ def player_play_time(sessions: DataFrame, hours: int = 6) -> DataFrame:
     return swept.groupBy("user_id", day.alias("day")).agg(minutes(1).alias("play_minutes"), minutes(2).alias("overlap_minutes"))
 
 
+def player_journeys(sessions: DataFrame, events: DataFrame, hours: int = BLOCK_HOURS) -> DataFrame:
+    """Which game or wallet event players turn to after each other one, how often and how soon, and where they stop.
+
+    At one instant sessions come before wallet events, and smaller ids first. A
+    player's last step has no ``next_step``.
+    """
+    named = lambda column: F.coalesce(lower_text(column), F.lit("unknown")).alias("name")
+    played = session_rows(sessions).select("user_id", F.col("session_start").alias("at"), F.lit(0).alias("kind"),
+                                           F.col("session_id").alias("id"), named("game_played"))
+    money = event_rows(events).select("user_id", F.col("event_time").alias("at"), F.lit(1).alias("kind"),
+                                      F.col("event_id").alias("id"), named("event_type"))
+    steps = played.union(money).select("user_id", "at", F.struct("at", "kind", "id", "name").alias("step"))
+    moves = stored(following(steps, "at", "step", "next", hours).select(
+        "user_id", F.col("step.name").alias("step"), F.col("next.name").alias("next_step"),
+        (microseconds(F.col("next.at")) - microseconds("at")).alias("wait"), F.xxhash64("step.kind", "step.id").alias("row")))
+    counts = (moves.groupBy("step", "next_step", "user_id").agg(F.count("*").alias("n"))
+              .groupBy("step", "next_step").agg(F.sum("n").alias("transitions"), F.count("*").alias("users")))
+    waits = exact_quantiles(moves.filter("next_step is not null"), "wait", [0.5], ["step", "next_step"], tiebreak="row")
+    return counts.join(waits, ["step", "next_step"], "left").select(
+        "step", "next_step", "transitions", "users", (F.col("q_0") / 60_000_000).alias("median_minutes"))
+
+
 # --- DuckDB check statements ---------------------------------------------------
 
 PURCHASE_GAMES_SQL = with_ctes(SESSIONS_CTE, EVENTS_CTE) + f""",
@@ -174,3 +209,11 @@ w AS (SELECT user_id, day, sum(step) OVER (PARTITION BY user_id, day ORDER BY ed
 SELECT user_id, day, coalesce(sum(us) FILTER (WHERE running >= 1), 0) / 6e7 AS play_minutes,
        coalesce(sum(us) FILTER (WHERE running >= 2), 0) / 6e7 AS overlap_minutes
 FROM w GROUP BY 1, 2"""
+
+PLAYER_JOURNEYS_SQL = with_ctes(SESSIONS_CTE, EVENTS_CTE) + f""",
+a AS (SELECT user_id, session_start AS t, 0 AS kind, session_id AS id, coalesce(lower({clean('game_played')}), 'unknown') AS step FROM s_base
+      UNION ALL SELECT user_id, event_time, 1, event_id, coalesce(nullif(event_type, ''), 'unknown') FROM e_base),
+n AS (SELECT *, lead(step) OVER w AS next_step, epoch_us(lead(t) OVER w) - epoch_us(t) AS us
+      FROM a WINDOW w AS (PARTITION BY user_id ORDER BY t, kind, id))
+SELECT step, next_step, count(*) AS transitions, count(DISTINCT user_id) AS users, quantile_cont(us, 0.5) / 6e7 AS median_minutes
+FROM n GROUP BY 1, 2"""

@@ -327,6 +327,11 @@ def player_play_time(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.player_play_time(_t(spark, folder).play_sessions)
 
 
+def player_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return timeline.player_journeys(t.play_sessions, t.wallet_events)
+
+
 def growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.growth_accounting(_t(spark, folder).play_sessions)
 
@@ -426,11 +431,26 @@ def player_day_table(spark: SparkSession, folder: str, out: str | None = None) -
                                           out or output_path(spark, "player_day_table", folder))
 
 
+def segment_cube(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return writers.write_segment_cube(t.players, t.play_sessions, out or output_path(spark, "segment_cube", folder))
+
+
 def refresh_from_landing(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     return landed.refresh_from_landing(spark, _t(spark, folder).landing_lines,
                                        root or output_path(spark, "refresh_from_landing", folder))
 
 
+def player_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return landed.player_history(spark, t.landing_lines, t.landing_corrections, root or output_path(spark, "player_history", folder))
+
+
+def restated_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    t = _t(spark, folder)
+    return landed.restated_days(spark, t.landing_lines, t.landing_corrections, root or output_path(spark, "restated_days", folder))
+
+
 # streams -----------------------------------------------------------------------
 
 def streaming_dau(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from playerlens.operators import cleaning
+from playerlens.operators import cleaning, segmentation
 from playerlens.operators.activity import session_minutes
 from playerlens.operators.cleaning import canonical_players, event_rows, session_rows
 from playerlens.operators.monetization import daily_kpis, daily_money
@@ -108,6 +108,12 @@ def write_player_profile_table(spark: SparkSession, players: DataFrame, sessions
     return spark.read.parquet(out)
 
 
+def write_segment_cube(players: DataFrame, sessions: DataFrame, out: str) -> DataFrame:
+    """Write the cube of player segments, replacing any previous version; return it as read back."""
+    segmentation.segment_cube(players, sessions).write.mode("overwrite").parquet(out)
+    return players.sparkSession.read.parquet(out)
+
+
 def player_days(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """One row per player and active day, from sessions and events without copies.
 

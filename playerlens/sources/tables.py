@@ -9,6 +9,7 @@ PLAY_SESSIONS = "play_sessions"
 WALLET_EVENTS = "wallet_events"
 AB_ASSIGNMENTS = "ab_assignments"
 LANDING_LINES = "landing_lines"
+LANDING_CORRECTIONS = "landing_corrections"
 
 # The four entity tables, parent first.
 ENTITY_TABLES = (PLAYERS, PLAY_SESSIONS, WALLET_EVENTS, AB_ASSIGNMENTS)

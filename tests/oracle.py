@@ -10,12 +10,12 @@ import os
 import duckdb
 import pandas as pd
 
-from playerlens.sources.tables import ENTITY_TABLES, LANDING_LINES
+from playerlens.sources.tables import ENTITY_TABLES, LANDING_CORRECTIONS, LANDING_LINES
 
 
 def duckdb_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in (*ENTITY_TABLES, LANDING_LINES):
+    for name in (*ENTITY_TABLES, LANDING_LINES, LANDING_CORRECTIONS):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -85,6 +85,49 @@ def test_drops_and_corrections_of_the_tables(spark, scratch_dir):
     assert_same(after, f"{scratch_dir}/both", landed.REFRESH_FROM_LANDING_SQL)
 
 
+def test_player_history_takes_late_drops_by_date(spark, scratch_dir):
+    row = "7,2026-03-01,{},organic,{}"
+    drops = {"2026-03-05/a": row.format("DE", "android"), "2026-03-01/a": "8,2026-03-01,DE,x,web\n" + row.format("at", "web") + "\n" + row.format("de ", "ios"),
+             "2026-03-09/b": row.format("DE", "Android ") + "\n" + "7,,DE,x,web", "2026-02-30/a": row.format("FR", "web"),
+             "2026-03-12/a": row.format("DE", '" "')}
+    lines = [_drop(spark, name, users=text, sessions="1,7,x") for name, text in drops.items()]
+    late = _drop(spark, "2026-03-12/a", users=row.format("DE", "web"))  # a path of the first feed again
+    empty = lines[0].limit(0)
+    want = [(7, "2026-03-01", "2026-03-05", "DE", "ios"), (7, "2026-03-05", "2026-03-12", "DE", "android"), (7, "2026-03-12", "None", "DE", "web"),
+            (8, "2026-03-01", "None", "DE", "web")]
+
+    def rows(history):
+        return [(r["user_id"], str(r["valid_from"]), str(r["valid_to"]), r["country"], r["device"]) for r in history.orderBy("user_id", "valid_from").collect()]
+
+    root = f"{scratch_dir}/singly"
+    landed.player_history(spark, empty, late, root)
+    for drop in (*lines, lines[1]):
+        found = rows(landed.player_history(spark, drop, empty, root))
+    assert found == want
+    assert [r["reason"] for r in landed.LandedTables(spark, root).bad_lines().collect()] == ["null_field"]
+    whole = lines[0].union(lines[1]).union(lines[2]).union(lines[3]).union(lines[4])
+    assert rows(landed.player_history(spark, whole, late, f"{scratch_dir}/together")) == want
+    without = rows(landed.player_history(spark, whole, empty, f"{scratch_dir}/first feed"))
+    assert without == [*want[:2], (7, "2026-03-12", "None", "DE", None), want[3]]
+
+
+def test_restated_days_name_what_corrections_changed(spark, scratch_dir):
+    session = "{},7,2026-03-0{} 10:00:00,2026-03-09 11:00:00,dice,{}"
+    lines = _drop(spark, "2026-03-01/a", events="1,7,2026-03-02 10:00:00,purchase,5\n2,7,2026-03-04 10:00:00,deposit,1\n3,7,2026-03-04 10:00:00,bonus,1",
+                  sessions="\n".join(session.format(k, k, 3) for k in (5, 6)))
+    corrections = _drop(
+        spark, "2026-03-01/a", sessions=session.format(5, 5, 3) + "\n" + session.format(6, 6, 4).replace("dice", "chess") + "\n" + session.format(7, 6, -1),
+        events="1,7,2026-03-03 10:00:00,Purchase,5\n2,7,2026-03-04 10:00:00, Deposit,1\n3,7,2026-03-04 10:00:00,bonus,8\nx,7,2026-03-04 10:00:00,bonus,8")
+    for _ in range(2):
+        report = landed.restated_days(spark, lines, corrections, scratch_dir).orderBy("date").collect()
+        # The purchase moves by a day. On the 6th one session changes and another is new, which leaves the figures as they were.
+        assert [(str(r["date"]), r["purchases_before"], r["purchases_after"], r["dau_before"], r["changed_records"]) for r in report] == [
+            ("2026-03-02", 5, 0, 0, 1), ("2026-03-03", 0, 5, 0, 1)]
+    more = _drop(spark, "2026-03-02/a", sessions=session.format(5, 5, 4))
+    report = landed.restated_days(spark, lines, corrections.union(more), scratch_dir).filter("date = '2026-03-05'").collect()
+    assert [(r["revenue_before"], r["revenue_after"], r["dau_after"], r["changed_records"]) for r in report] == [(3, 4, 1, 1)]
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_stored_base_tables_serve_the_metrics(spark, scratch_dir, name):
     folder = data_dir(name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from playerlens.operators import activity, cleaning, experiments, lifecycle, monetization, profiling, segmentation, timeline
-from playerlens.plans import jobs, tables
+from playerlens.plans import jobs, landed, tables
 from playerlens.streaming import feeds
 from tests.conftest import data_dir
 from tests.oracle import assert_same
@@ -68,6 +68,7 @@ CASES = [
     ("bonus_response", jobs.bonus_response, timeline.BONUS_RESPONSE_SQL),
     ("withdrawal_review", jobs.withdrawal_review, timeline.WITHDRAWAL_REVIEW_SQL),
     ("player_play_time", jobs.player_play_time, timeline.PLAYER_PLAY_TIME_SQL),
+    ("player_journeys", jobs.player_journeys, timeline.PLAYER_JOURNEYS_SQL),
     ("growth_accounting", jobs.growth_accounting, lifecycle.GROWTH_ACCOUNTING_SQL),
     ("session_length_histogram", jobs.session_length_histogram, activity.SESSION_LENGTH_HISTOGRAM_SQL),
 ]
@@ -87,6 +88,9 @@ WRITTEN = [
     ("merge_wallet_events", jobs.merge_wallet_events, cleaning.DEDUPE_WALLET_EVENTS_SQL),
     ("incremental_daily_money", jobs.incremental_daily_money, monetization.DAILY_MONEY_SQL),
     ("daily_kpi_table", jobs.daily_kpi_table, monetization.DAILY_KPIS_SQL),
+    ("segment_cube", jobs.segment_cube, segmentation.SEGMENT_CUBE_SQL),
+    ("player_history", jobs.player_history, landed.PLAYER_HISTORY_SQL),
+    ("restated_days", jobs.restated_days, landed.RESTATED_DAYS_SQL),
     ("player_profile_table", jobs.player_profile_table, tables.PLAYER_PROFILE_TABLE_SQL),
     ("streaming_dau", jobs.streaming_dau, activity.DAU_SQL),
     ("streaming_daily_money", jobs.streaming_daily_money, monetization.DAILY_MONEY_SQL),

@@ -92,6 +92,18 @@ def test_play_time_equals_a_count_by_minute(spark, hours):
     assert want[9, dt.date(2026, 3, 10)] == [60, 15] and want[9, dt.date(2026, 3, 11)] == [30, 0]
 
 
+def test_journeys_follow_players_across_blocks(spark):
+    played = sessions(spark, (1, 7, 10, 20, "Dice "), (2, 7, 3000, None, "dice"), (3, 8, 0, 5, None), (4, None, 0, 5, "dice"))
+    money = events(spark, (1, 7, 0, "Deposit", 5), (9, 8, 0, " ", 1), (3, 8, 0, "bonus", 1), (4, 8, 6, "bonus", 1), (5, 9, 0, "deposit", 1),
+                   (6, 9, 20, "dice", 1))
+    for hours in (1, 24):
+        got = {(r["step"], r["next_step"]): tuple(r)[2:] for r in timeline.player_journeys(played, money, hours).collect()}
+        # The session comes before the events of its instant, and bonus 3 before event 9.
+        assert got == {("deposit", "dice"): (2, 2, 15), ("dice", "dice"): (1, 1, 2990), ("dice", None): (2, 2, None), ("unknown", "bonus"): (2, 1, 3),
+                       ("bonus", "unknown"): (1, 1, 0), ("bonus", None): (1, 1, None)}
+    assert timeline.player_journeys(sessions(spark), events(spark)).count() == 0
+
+
 def test_growth_accounting_balances(spark):
     def months(user, *active):
         return [(100 * user + m, user, dt.datetime(2026, m, 28), None, "g", None) for m in active]
