@@ -1,4 +1,4 @@
-"""Predictive scores trained with Spark ML on behaviour features.
+"""Predictive scores trained with Spark ML on behaviour features, and a forecast of active players.
 
 Features are per-player aggregates computed with the same cleaning rules as
 the metrics; training and scoring are distributed Spark ML jobs, and only
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playerlens.functions.numeric import minutes_between
 from playerlens.operators.activity import session_minutes
 from playerlens.operators.cleaning import canonical_players, event_rows, session_rows
+from playerlens.operators.ranking import stored
 
 CHURN_FEATURES = ["recency", "sessions_7", "sessions_14", "sessions_30", "active_days_30", "sessions_all",
                   "minutes_30", "purchases_30", "deposits_30", "tenure"]
@@ -149,3 +150,45 @@ def ltv30_prediction(players: DataFrame, sessions: DataFrame, events: DataFrame,
     return scored.select("user_id", "registration_date",
                          F.when(F.col("prediction").isNotNull(), F.greatest(F.col("prediction"), F.lit(0.0))).alias("predicted_ltv_30"),
                          F.when(mature, F.col("ltv")).alias("actual_ltv_30"))
+
+
+def active_player_forecast(players: DataFrame, sessions: DataFrame, horizon: int = 28, history: int = 84) -> DataFrame:
+    """Daily active players per country for the ``horizon`` days after the data, and a backtest on its last ``horizon`` days.
+
+    A country is expected to keep its daily average of the last ``history`` days,
+    moved by the growth and the weekday pattern of all countries together, since
+    small countries alone are too noisy to show either. The backtest uses nothing
+    of the days it is compared with. ``actual_players`` is null for days to come,
+    and without earlier days nobody is expected.
+    """
+    country = canonical_players(players).select("user_id", "country")
+    counts = stored(session_rows(sessions, dedupe=False).select("user_id", "day").distinct()
+                    .join(country, "user_id", "left").groupBy("country", "day").agg(F.count("*").alias("n")))
+    span = counts.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    known_until = F.explode(F.array(F.date_sub("last", horizon), "last")).alias("cut")
+    origins = span.filter("last is not null").select("first", "last", known_until)
+
+    # What all countries share: growth a day, relative to the average, and the weight of each weekday.
+    days = F.explode(F.sequence(F.greatest("first", F.date_sub("cut", history - 1)), "cut")).alias("day")
+    total = origins.filter("cut >= first").select("cut", days).join(
+        counts.groupBy("day").agg(F.sum("n").alias("n")), "day", "left").fillna(0, subset=["n"]).withColumn("age", F.datediff("day", "cut"))
+    trend = total.groupBy("cut").agg(F.count("*").alias("days"), F.avg("age").alias("middle"), F.avg("n").alias("average"),
+                                     F.coalesce(F.regr_slope("n", "age"), F.lit(0.0)).alias("slope"))
+    weekdays = total.groupBy("cut", F.weekday("day").alias("weekday")).agg(F.avg("n").alias("on_weekday"))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")
+    calendar = origins.select("last", "cut", ahead).withColumn("day", F.date_add("cut", F.col("ahead"))).withColumn("weekday", F.weekday("day"))
+    growth = 1 + F.try_divide("slope", "average") * (F.col("ahead") - F.col("middle"))
+    share = F.coalesce(F.try_divide("on_weekday", "average"), F.lit(1.0))
+    calendar = calendar.join(trend, "cut", "left").join(weekdays, ["cut", "weekday"], "left").select(
+        "last", "cut", "day", F.greatest(F.coalesce(growth * share / F.col("days"), F.lit(0.0)), F.lit(0.0)).alias("factor"))
+
+    # One row per country, with its latest days as a map; the calendar (two horizons) gives the days of the result.
+    age = F.datediff("last", "day")
+    played = lambda until: F.sum(F.when((age >= until) & (age < until + history), F.col("n")).otherwise(0))
+    latest = F.map_from_entries(F.collect_list(F.when(age < horizon, F.struct("day", "n"))))
+    by_country = counts.crossJoin(F.broadcast(span)).groupBy("country").agg(
+        played(horizon).alias("before"), played(0).alias("now"), latest.alias("actual"))
+    past = F.col("day") <= F.col("last")
+    return by_country.crossJoin(F.broadcast(calendar)).select(
+        "country", "day", (F.when(past, F.col("before")).otherwise(F.col("now")) * F.col("factor")).alias("expected_players"),
+        F.when(past, F.coalesce(F.try_element_at("actual", "day"), F.lit(0))).cast("bigint").alias("actual_players"))

@@ -338,6 +338,11 @@ def growth_accounting(spark: SparkSession, folder: str) -> DataFrame:
 
 # prediction --------------------------------------------------------------------
 
+def active_player_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return prediction.active_player_forecast(t.players, t.play_sessions)
+
+
 def churn_propensity(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return prediction.churn_propensity(t.players, t.play_sessions, t.wallet_events)
