@@ -20,11 +20,16 @@ HELD_OUT = 5  # one in so many documents is kept from the training of language m
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Word statistics and the quality verdict of every document, against documents labelled as good."""
+    """Word statistics and the quality verdict of every document, against documents labelled as good.
+
+    One in ten of those sets the threshold, the others give the likelihood ratios.
+    """
     docs = read_table(spark, folder, "documents")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
     trusted = read_table(spark, folder, "labels").filter("quality = 1").select(F.col("doc_id").alias("id"))
-    ratios = quality.log_ratios(docs.select(F.col("doc_id").alias("id"), "text"), trusted)
-    return quality.judge(docs, ratios).withColumnRenamed("id", "doc_id")
+    held_out = F.pmod(F.crc32(F.col("id").cast("string")), F.lit(10)) == 0
+    ratios = quality.log_ratios(texts, trusted.filter(~held_out))
+    return quality.judge(docs, ratios, min_score=quality.score_threshold(texts, trusted.filter(held_out), ratios)).withColumnRenamed("id", "doc_id")
 
 
 def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,10 @@ from __future__ import annotations
 import gzip
 import hashlib
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -58,10 +60,27 @@ def test_quality_score_prefers_text_like_the_trusted(spark):
     good, junk = [text(80, s) for s in range(30)], [" ".join(w + "***" for w in words(80, s, letters="ab")) for s in range(30)]
     good = [g + " of the and to in is it" * 5 for g in good]
     docs = frame(spark, good + junk).withColumnRenamed("doc_id", "id")
-    ratios = quality.log_ratios(docs, spark.createDataFrame([(k,) for k in range(15)], "id long"), buckets=500)
-    kept = {r["id"] for r in quality.judge(docs, ratios, id="id").filter("kept").collect()}
-    assert kept == set(range(30))
-    assert set(quality.log_ratios(docs, spark.createDataFrame([], "id long"), buckets=50)) == {0.0}
+    trusted, others, nobody = (spark.createDataFrame([(k,) for k in ids], "id long") for ids in (range(15), range(15, 22), []))
+    ratios = quality.log_ratios(docs, trusted, buckets=500)
+    least = quality.score_threshold(docs, others, ratios)
+    judged = {r["id"]: r for r in quality.judge(docs, ratios, id="id", min_score=least).collect()}
+    assert {k for k, r in judged.items() if r["kept"]} == set(range(30))
+    assert max(judged[k]["score"] for k in range(30, 60)) < least < min(judged[k]["score"] for k in range(30))
+    assert set(quality.log_ratios(docs, nobody, buckets=50)) == {0.0} and quality.score_threshold(docs, nobody, ratios) == 0
+
+
+def test_quality_score_is_the_mean_log_ratio(spark):
+    texts = ["a b a", "b b c", "a", "", None]
+    docs = frame(spark, texts).withColumnRenamed("doc_id", "id")
+    size = 100_000  # so many buckets that these few n-grams have one each
+    ratios = quality.log_ratios(docs, spark.createDataFrame([(0,), (9,)], "id long"), buckets=size)
+    # The last word of a text counts twice by itself.
+    ngrams = [[n for a, b in zip(t, [*t[1:], ""]) for n in (a, f"{a} {b}".strip())] for t in ((x or "").split() for x in texts)]
+    raw, target = Counter(n for t in ngrams for n in t), Counter(ngrams[0])
+    share = lambda n, counts: (counts[n] + 1) / (counts.total() + size)
+    got = {r["id"]: r["score"] for r in quality.judge(docs, ratios, id="id").collect()}
+    for k, t in enumerate(ngrams):
+        assert got[k] == pytest.approx(sum(math.log(share(n, target) / share(n, raw)) for n in t) / len(t) if t else 0)
 
 
 def test_quality_needs_no_python(spark):
