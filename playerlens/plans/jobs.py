@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerlens.operators import activity, cleaning, experiments, lifecycle, monetization, profiling, segmentation
-from playerlens.operators import prediction, timeline
+from playerlens.operators import prediction, targeting, timeline
 from playerlens.plans import landed
 from playerlens.plans import tables as writers
 from playerlens.session import output_path
@@ -353,6 +353,11 @@ def ltv30_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return prediction.ltv30_prediction(t.players, t.play_sessions, t.wallet_events)
 
 
+def bonus_targeting(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return targeting.bonus_targeting(t.players, t.play_sessions, t.wallet_events)
+
+
 # landed files ------------------------------------------------------------------
 
 def detect_delimiter(spark: SparkSession, folder: str) -> DataFrame:
