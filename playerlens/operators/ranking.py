@@ -15,13 +15,12 @@ over many partitions and the numbering is reproducible when a task is retried.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playerlens.session import checkpoint_root
+from playerlens.session import intermediate_path
 
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -32,7 +31,7 @@ def _as_col(c: Column | str) -> Column:
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once below the checkpoint folder and read back, for steps that need the same rows several times."""
-    path = f"{checkpoint_root(df.sparkSession)}/playerlens/ranks/{uuid.uuid4().hex}"
+    path = intermediate_path(df.sparkSession, "stored")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -1,8 +1,9 @@
 """One job per metric: read the tables of ``folder`` and return the metric's DataFrame.
 
 Each job only wires stored tables to an operator; the work is in
-``playerlens.operators``. Jobs are lazy: nothing runs until the caller acts
-on the returned DataFrame.
+``playerlens.operators``. Most jobs run once the caller acts on the returned
+DataFrame; those that rank rows, learn from them or write tables run parts of
+their work before.
 """
 
 from __future__ import annotations

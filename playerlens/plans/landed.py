@@ -18,13 +18,13 @@ same drops are merged again, with the same result.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playerlens.functions.text import lower_text, upper_nfc_text
+from playerlens.operators import ranking
 from playerlens.operators.monetization import daily_kpis
 from playerlens.operators.sqltext import clean
 from playerlens.plans.ledger import read_or_empty
@@ -68,12 +68,6 @@ class LandedTables:
             F.lit(ENTITY_TABLES[entity]).alias("table_name"), "user_id", "records") for entity in ("sessions", "events", "ab_tests")]
         return counts[0].union(counts[1]).union(counts[2]).join(known, "user_id", "left_anti").select("table_name", "user_id", "records")
 
-    def _staged(self, df: DataFrame) -> DataFrame:
-        """``df`` written to a folder of its own and read back, so that a table may be replaced by what was read from it."""
-        path = f"{self.root}/staging/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
     def _replace_days(self, df: DataFrame, name: str, day: str) -> None:
         (df.repartition(day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(day).parquet(f"{self.root}/{name}"))
@@ -94,7 +88,7 @@ class LandedTables:
         pool = pool.join(records.withColumn("sent", F.lit(True)), "record", "left")
         latest = F.max("version").over(Window.partitionBy("record"))
         merged = pool.withColumn("current", F.when(F.col("sent"), F.col("version") == latest).otherwise(F.col("current")))
-        self._replace_days(self._staged(merged.drop("sent").dropDuplicates(["record", "version"])), ENTITY_TABLES[entity], "day")
+        self._replace_days(ranking.stored(merged.drop("sent").dropDuplicates(["record", "version"])), ENTITY_TABLES[entity], "day")
         return days
 
     def _refresh_kpis(self, days: list) -> None:
@@ -113,12 +107,12 @@ class LandedTables:
         drop = F.regexp_extract("file_name", r"^(.*)/[^/]*$", 1)
         content = F.sum(F.xxhash64("file_name", "line_no", "line").cast("decimal(38,0)")).cast("string").alias("content")
         applied = read_or_empty(self.spark, f"{self.root}/applied", "drop string, content string, feed int").filter(F.col("feed") == feed)
-        pending = self._staged(lines.groupBy(drop.alias("drop")).agg(content).withColumn("feed", F.lit(feed)).join(applied, ["drop", "content"], "left_anti"))
+        pending = ranking.stored(lines.groupBy(drop.alias("drop")).agg(content).withColumn("feed", F.lit(feed)).join(applied, ["drop", "content"], "left_anti"))
         if pending.isEmpty():
             return
         parsed = parsed_lines(lines.join(pending.select(F.col("drop").alias("_drop")), drop == F.col("_drop"), "left_semi"))
         reason = F.coalesce("reason", F.when(F.col("has_null"), "null_field"))
-        parsed = self._staged(parsed.drop("fields", "delimiter").withColumn("reason", reason))
+        parsed = ranking.stored(parsed.drop("fields", "delimiter").withColumn("reason", reason))
         parsed.filter("reason is not null").select("file_name", "line_no", "reason", "line").write.mode("append").parquet(f"{self.root}/bad_lines")
         good = parsed.filter("reason is null")
         changed = {entity: self._merge(entity, good, feed) for entity in ENTITY_COLUMNS}
@@ -150,7 +144,7 @@ class LandedTables:
             values.append(lower_text("event_type").alias("event_type"))
         earlier = F.col("version.feed") < feed
         row = F.struct(*values, "day")
-        return self._staged(stored.join(stored.filter(~earlier).select("record").distinct(), "record", "left_semi").groupBy("record").agg(
+        return ranking.stored(stored.join(stored.filter(~earlier).select("record").distinct(), "record", "left_semi").groupBy("record").agg(
             F.max_by(F.when(earlier, row), F.when(earlier, F.col("version"))).alias("before"), F.max_by(row, "version").alias("after")))
 
     def restated_days(self, feed: int) -> DataFrame:
@@ -163,7 +157,7 @@ class LandedTables:
         days = F.explode(F.array_distinct(F.array_compact(F.array("before.day", "after.day")))).alias("date")
         moved = [records.filter(~F.col("before").eqNullSafe(F.col("after"))).select(days)
                  for records in (again["sessions"], again["events"].select(counted("before"), counted("after")))]
-        changed = self._staged(moved[0].union(moved[1]).groupBy("date").agg(F.count("*").alias("changed_records")))
+        changed = ranking.stored(moved[0].union(moved[1]).groupBy("date").agg(F.count("*").alias("changed_records")))
         touched = [r["date"] for r in changed.select("date").collect()]  # the calendar bounds their number
 
         def earlier(entity: str) -> DataFrame:

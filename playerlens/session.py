@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +69,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_intermediate: list[str] = []  # folders that this process has handed out for tables that only a job itself needs
+
+
+def intermediate_path(spark: SparkSession, name: str) -> str:
+    """An unused folder below the checkpoint folder for a table that a job writes only to read it again."""
+    path = f"{checkpoint_root(spark)}/playerlens/{name}-{uuid.uuid4().hex}"
+    _intermediate.append(path)
+    return path
+
+
+@contextmanager
+def intermediate_tables_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete, once the block ends, the intermediate tables that jobs wrote in it.
+
+    Results may still read from those tables, so write or collect them inside the block.
+    """
+    before = len(_intermediate)
+    try:
+        yield
+    finally:
+        for name in _intermediate[before:]:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        del _intermediate[before:]
+
+
 def output_path(spark: SparkSession, name: str, source: str) -> str:
     """Default location of table ``name`` derived from the input folder ``source``.
 
