@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 
-from playerlens.session import checkpoint_root
+from playerlens.session import intermediate_path
 
 
 def new_folder(df_or_spark, name: str) -> str:
     """An unused path for ``name`` below the cluster's checkpoint folder."""
-    spark = getattr(df_or_spark, "sparkSession", df_or_spark)
-    return f"{checkpoint_root(spark)}/playerlens/llm/{name}-{uuid.uuid4().hex}"
+    return intermediate_path(getattr(df_or_spark, "sparkSession", df_or_spark), f"llm/{name}")
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
