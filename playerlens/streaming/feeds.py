@@ -117,17 +117,27 @@ def streaming_daily_money(spark: SparkSession, source: str, root: str, available
 def trailing_week_spend(purchase_rows: DataFrame) -> DataFrame:
     """``user_id, event_time, window_amount``: purchases in (t - 7 days, t] at the time t of each purchase.
 
-    A player's history is split into blocks of a week. Each block also gets the
-    purchases of the week before, which is as far back as its windows reach, so
-    a very busy account is spread over many tasks.
+    A purchase adds its amount when it is made and takes it back seven days
+    later, so a window total is a running total of these changes, however many purchases a
+    window holds. A player's history is split into blocks of a week, each of
+    which opens with the purchases of the week before, so a very busy account is
+    spread over many tasks.
     """
     # Wall-clock microseconds since 1970-01-01, independent of the session time zone.
     us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_time"))
-    instants = purchase_rows.groupBy("user_id", "event_time").agg(F.sum("amount").alias("amount")).withColumn("us", us)
+    spent = purchase_rows.select("user_id", "event_time", F.coalesce("amount", F.lit(0)).cast(MONEY).alias("amount"), us.alias("us"))
     week = F.floor(F.col("us") / WEEK_US)
-    blocks = instants.withColumn("week", week).withColumn("block", F.explode(F.array("week", F.col("week") + 1)))
-    w = Window.partitionBy("user_id", "block").orderBy("us").rangeBetween(-(WEEK_US - 1), 0)
-    return (blocks.withColumn("window_amount", F.sum("amount").over(w)).filter("week = block")
+    change = lambda block, at, amount, event_time: F.struct(
+        block.alias("block"), at.alias("at"), amount.alias("change"), event_time.alias("event_time"))
+    none = F.lit(None).cast("timestamp_ntz")
+    changes = spent.select("user_id", F.inline(F.array(
+        change(week, F.col("us"), F.col("amount"), F.col("event_time")),
+        change(week + 1, (week + 1) * WEEK_US, F.col("amount"), none),
+        change(week + 1, F.col("us") + WEEK_US, -F.col("amount"), none))))
+    instants = (changes.repartition("user_id", "block").groupBy("user_id", "block", "at")
+                .agg(F.sum("change").alias("change"), F.max("event_time").alias("event_time")))
+    w = Window.partitionBy("user_id", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    return (instants.withColumn("window_amount", F.sum("change").over(w)).filter("event_time is not null")
             .select("user_id", "event_time", "window_amount"))
 
 
@@ -161,7 +171,7 @@ def streaming_spend_alerts(spark: SparkSession, source: str, root: str, threshol
     out = f"{root}/alerts"
 
     def on_new(new: DataFrame, key: str, ledger: EventLedger) -> None:
-        fresh = event_rows(new).filter(F.col("event_type") == "purchase")
+        fresh = event_rows(new, dedupe=False).filter(F.col("event_type") == "purchase")  # stored once per event
         bounds = fresh.agg(F.min("event_time").alias("lo"), F.max("event_time").alias("hi")).first()
         if bounds["lo"] is None:
             return

@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import os
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -181,6 +182,17 @@ def test_trailing_week_spend_matches_brute_force(spark):
     assert len(found) == len(expected) and {(u, t): a for u, t, a in found} == expected
 
 
+def test_trailing_week_spend_of_a_very_busy_player_takes_no_longer_per_purchase(spark):
+    # made-up purchases: one a minute for three weeks, 10,080 in every window
+    rows = spark.range(3 * 10_080).select(
+        F.lit(1).cast("long").alias("user_id"), (F.lit(dt.datetime(2026, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(mins="id")).alias("event_time"),
+        F.lit(2).cast("decimal(12,2)").alias("amount"))
+    begun = time.monotonic()
+    totals = [int(r["window_amount"]) for r in feeds.trailing_week_spend(rows).orderBy("event_time").collect()]
+    assert totals == [2 * min(k + 1, 10_080) for k in range(3 * 10_080)]
+    assert time.monotonic() - begun < 60  # adding up every window by itself takes minutes
+
+
 def test_streaming_dau_restart_matches_batch(spark, scratch_dir):
     from playerlens.operators import activity
 
