@@ -16,8 +16,10 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playerlens.llm.selection import with_ids
+from playerlens.operators.ranking import exact_quantiles, stored
+
 BUCKETS = 10_000  # hashed n-grams kept apart
-TRUSTED_DOCS = 100_000  # trusted documents that the target is counted from, at most
 MIN_WORDS = 50
 MAX_REPEATED = 50  # percent of words in repeated three-word windows
 
@@ -60,44 +62,41 @@ def _score(words: str, ratios: list[float]) -> Column:
     return F.when(F.size(words) > 0, F.aggregate(each, F.lit(0.0), lambda a, b: a + b) / (2 * F.size(words))).otherwise(F.lit(0.0))
 
 
-def _chosen(trusted_ids: DataFrame, trusted_docs: int) -> DataFrame:
-    return trusted_ids.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(trusted_docs)
-
-
-def score_threshold(docs: DataFrame, trusted_ids: DataFrame, ratios: list[float], trusted_docs: int = TRUSTED_DOCS,
-                    min_words: int = MIN_WORDS) -> float:
+def score_threshold(docs: DataFrame, trusted_ids: DataFrame, ratios: list[float], min_words: int = MIN_WORDS) -> float:
     """The score that about one in 100,000 trusted documents of ``min_words`` or more falls below.
 
     ``trusted_ids`` should be documents that ``log_ratios`` did not count as
     trusted, since those score higher than others of their kind. There are rarely
     enough to see one in 100,000, so it is estimated twice and the lower value
     holds: from the mean and deviation, as if scores were normal, and from the
-    lowest percent and thousandth, whose distance is taken twice more. Without
-    any trusted document it is 0.
+    lowest percent and thousandth, whose distance is taken twice more. All of
+    ``trusted_ids`` count. Without any trusted document it is 0.
     """
-    words = docs.join(F.broadcast(_chosen(trusted_ids, trusted_docs)), "id", "left_semi").select(words_of(F.col("text")).alias("words"))
-    scores = words.filter(F.size("words") >= min_words).select(_score("words", ratios).alias("score"))
-    percent, thousandth = F.percentile("score", 0.01), F.percentile("score", 0.001)
-    normal = F.avg("score") - 4.265 * F.stddev_pop("score")
-    return scores.agg(F.least(normal, thousandth - 2 * (percent - thousandth)).alias("least")).first()["least"] or 0.0
+    words = with_ids(docs, trusted_ids.select("id"), "id").select("id", words_of(F.col("text")).alias("words"))
+    scores = stored(words.filter(F.size("words") >= min_words).select("id", _score("words", ratios).alias("score")))
+    normal = scores.agg((F.avg("score") - 4.265 * F.stddev_pop("score")).alias("least")).first()["least"]
+    if normal is None:
+        return 0.0
+    percent, thousandth = exact_quantiles(scores, "score", [0.01, 0.001], tiebreak="id").first()
+    return min(normal, thousandth - 2 * (percent - thousandth))
 
 
-def log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS,
-               trusted_docs: int = TRUSTED_DOCS) -> list[float]:
+def log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Per bucket, the log of its share in trusted documents over its share in all of ``docs`` (``id``, ``text``).
 
-    Every document counts for the corpus. The target is counted from up to
-    ``trusted_docs`` of ``trusted_ids`` (``id``), picked by hash; that bound is
-    what allows their ids to be broadcast. Counts are smoothed by one, and
-    without any trusted text all ratios are 0.
+    Every document counts for the corpus, and every one of ``trusted_ids``
+    (``id``) for the target. Counts are smoothed by one, and without any trusted
+    text all ratios are 0.
     """
-    words = docs.join(F.broadcast(_chosen(trusted_ids, trusted_docs).withColumn("trusted", F.lit(1))), "id", "left").select(
-        F.coalesce("trusted", F.lit(0)).alias("trusted"), words_of(F.col("text")).alias("word"))
-    after = words.withColumn("next", F.slice("word", F.lit(2), F.size("word")))
-    pairs = after.select("trusted", F.inline(F.arrays_zip("word", "next")))
-    ngrams = F.array(_bucket(F.col("word"), buckets=buckets), _bucket(F.col("word"), F.col("next"), buckets=buckets))
-    counts = (pairs.select("trusted", F.explode(ngrams).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("trusted").alias("target")))
+    def counted(texts: DataFrame, name: str) -> DataFrame:
+        words = texts.select(words_of(F.col("text")).alias("word"))
+        after = words.withColumn("next", F.slice("word", F.lit(2), F.size("word")))
+        ngrams = F.array(_bucket(F.col("word"), buckets=buckets), _bucket(F.col("word"), F.col("next"), buckets=buckets))
+        return (after.select(F.inline(F.arrays_zip("word", "next"))).select(F.explode(ngrams).alias("bucket"))
+                .groupBy("bucket").agg(F.count("*").alias(name)))
+
+    target = counted(with_ids(docs, trusted_ids.select("id"), "id"), "target")
+    counts = counted(docs, "raw").join(target, "bucket", "left").fillna(0, ["target"])
     total = counts.agg(F.sum("raw").alias("all_raw"), F.sum("target").alias("all_target"))
     ratio = F.log((F.col("target") + 1) / (F.col("all_target") + buckets)) - F.log(
         (F.col("raw") + 1) / (F.col("all_raw") + buckets))

@@ -69,6 +69,17 @@ def test_quality_score_prefers_text_like_the_trusted(spark):
     assert set(quality.log_ratios(docs, nobody, buckets=50)) == {0.0} and quality.score_threshold(docs, nobody, ratios) == 0
 
 
+def test_quality_learns_from_every_trusted_document(spark):
+    many = 120_000
+    docs = spark.range(many).select("id", F.concat(F.lit("w"), F.col("id") % 97, F.lit(" v"), F.col("id") % 89).alias("text"))
+    assert set(quality.log_ratios(docs, docs.select("id"), buckets=50)) == {0.0}  # trusted text and all text are the same
+    ratios = [math.sin(k) for k in range(50)]
+    scores = [r["score"] for r in quality.judge(docs, ratios, id="id").select("score").collect()]
+    percent, thousandth = np.quantile(scores, [0.01, 0.001])
+    expected = min(np.mean(scores) - 4.265 * np.std(scores), thousandth - 2 * (percent - thousandth))
+    assert len(scores) == many and quality.score_threshold(docs, docs.select("id"), ratios, min_words=1) == pytest.approx(expected, rel=1e-9)
+
+
 def test_quality_score_is_the_mean_log_ratio(spark):
     texts = ["a b a", "b b c", "a", "", None]
     docs = frame(spark, texts).withColumnRenamed("doc_id", "id")
