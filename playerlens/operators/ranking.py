@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from playerlens.session import intermediate_path
 
+ROWS_PER_PARTITION = 250_000
 _PARTITION_SHIFT = 1 << 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -36,6 +37,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt_out(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` partitioned by ``keys`` so that about ``ROWS_PER_PARTITION`` of its ``rows`` meet in a task, however many there are.
+
+    For steps that hold a partition in memory to sort or sum it up. The keys
+    should tell rows apart well enough that no single value has many of them.
+    """
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_PARTITION)), *keys)
+
+
 def rank_rows(df: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = (),
               partitions: int | None = None) -> DataFrame:
     """Add ``_rank`` (0-based position in ``order`` within ``groups``) and ``_n`` (group size).

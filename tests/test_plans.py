@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from playerlens.operators import cleaning, ranking
 from playerlens.plans import jobs
+from playerlens.sources.tables import Tables
 from tests.conftest import data_dir
 
 METRICS = [
@@ -61,6 +63,28 @@ def test_scan_is_pruned_and_filtered(spark):
     assert "PushedFilters: [IsNotNull(user_id)]" in scan
 
 
+@pytest.mark.parametrize("key,job", [
+    ("session_id", lambda t: cleaning.classify_play_sessions(t.play_sessions, t.players)),
+], ids=["clean_play_sessions"])
+def test_larger_tables_are_dealt_out_to_more_tasks(spark, monkeypatch, key, job):
+    monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 40)
+    tables = Tables(spark, data_dir("sf0.001"))
+    plan = job(tables)._jdf.queryExecution().executedPlan().toString()
+    parts = [int(n) for n in re.findall(rf"hashpartitioning\({key}#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert parts and min(parts) >= tables.play_sessions.count() / 40
+
+
+def test_sessions_of_a_busy_player_are_not_sorted_together(spark):
+    tables = Tables(spark, data_dir("sf0.001"))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = cleaning.classify_play_sessions(tables.play_sessions, tables.players)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_constraints_read_each_table_twice_at_most(spark):
     scans = [l for l in _plan(spark, "check_constraints") if "FileScan parquet" in l]
     assert len(scans) <= 10  # counts of four tables, references of three, and the players these are held against
