@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from playerlens.functions.text import lower_text
 from playerlens.operators.activity import session_minutes
 from playerlens.operators.cleaning import canonical_players, event_rows, session_rows
-from playerlens.operators.ranking import ntile, rank_rows, stored
+from playerlens.operators.ranking import dealt_out, ntile, rank_rows, stored
 from playerlens.operators.sqltext import EVENTS_CTE, PLAYERS_CTE, SESSIONS_CTE, clean, with_ctes
 
 PLAYER_DIMENSIONS = ("country", "source", "device")
@@ -148,12 +148,20 @@ def segment_cube(players: DataFrame, sessions: DataFrame) -> DataFrame:
     and the rest of the cube only adds rows up: no step counts distinct players.
     """
     totals = ("sessions", "minutes", "revenue")
-    spent = session_rows(sessions).groupBy("user_id", F.trunc("day", "month").alias("month"), lower_text("game_played").alias("game_played")).agg(
-        F.count("*").alias("sessions"), F.sum(session_minutes()).alias("minutes"), F.sum("revenue").alias("revenue"))
+    rows = sessions.count()
+    cell = ["user_id", "month", "game_played"]
+    unique = session_rows(dealt_out(sessions, rows, "session_id")).select(
+        "user_id", F.trunc("day", "month").alias("month"), lower_text("game_played").alias("game_played"), session_minutes().alias("minutes"), "revenue")
+    spent = dealt_out(unique, rows, *cell).groupBy(*cell).agg(
+        F.count("*").alias("sessions"), F.sum("minutes").alias("minutes"), F.sum("revenue").alias("revenue"))
     player = ["user_id", *PLAYER_DIMENSIONS]
-    by_player = spent.join(canonical_players(players).select(*player), "user_id", "left").groupingSets(
-        [[*player, *chosen] for chosen in _subsets(["month", "game_played"])], *player, "month", "game_played").agg(
-        *[(F.grouping(name) == 0).alias(f"by_{name}") for name in ("month", "game_played")], *[F.sum(name).alias(name) for name in totals])
+    # All rows of a player meet in one task, where every choice of month and game is summed up without moving them again.
+    of_player = dealt_out(spent, rows, "user_id").join(canonical_players(players).select(*player), "user_id", "left")
+    value = lambda name, chosen: (F.col(name) if name in chosen else F.lit(None)).alias(name)
+    choices = F.array(*[F.struct(*[value(name, chosen) for name in ("month", "game_played")], *[
+        F.lit(name in chosen).alias(f"by_{name}") for name in ("month", "game_played")]) for chosen in _subsets(["month", "game_played"])])
+    by_player = (of_player.select(*player, *totals, F.explode(choices).alias("_chosen")).select(*player, *totals, "_chosen.*")
+                 .groupBy(*player, "month", "game_played", "by_month", "by_game_played").agg(*[F.sum(name).alias(name) for name in totals]))
     activity = ["month", "game_played", "by_month", "by_game_played"]
     cells = by_player.groupingSets([[*activity, *chosen] for chosen in _subsets(PLAYER_DIMENSIONS)], *activity, *PLAYER_DIMENSIONS).agg(
         *[(F.grouping(name) == 0).alias(f"by_{name}") for name in PLAYER_DIMENSIONS],
