@@ -15,22 +15,29 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from playerlens.operators.cleaning import canonical_players, event_rows, session_rows
-from playerlens.operators.ranking import stored
+from playerlens.operators.ranking import dealt_out, stored
 
 WEEK = 7
 TRAITS = ["always", "purchases", "deposits", "sessions", "tenure", "android", "ios"]
 GROUPS = 10  # parts of the players, each left out once to see how much an estimate varies
 
 
-def _days(sessions: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per player and day number with sessions, money and bonuses."""
+def _days(sessions: DataFrame, events: DataFrame, span: DataFrame, active_days: int) -> DataFrame:
+    """One row per player and day number with sessions, money and bonuses.
+
+    Players active at the end of the data also have the day after it, marked ``now``.
+    """
     amount = lambda kind: F.when(F.col("event_type") == kind, F.col("amount").cast("double"))
-    played = session_rows(sessions).select("user_id", "day", F.lit(1).alias("sessions"))
-    money = event_rows(events).select("user_id", "day", amount("purchase").alias("purchases"), amount("deposit").alias("deposits"),
-                                      (F.col("event_type") == "bonus").cast("int").alias("bonuses"))
+    played = session_rows(dealt_out(sessions, sessions.count(), "session_id")).select("user_id", F.unix_date("day").alias("at"), F.lit(1).alias("sessions"))
+    money = event_rows(dealt_out(events, events.count(), "event_id")).select(
+        "user_id", F.unix_date("day").alias("at"), amount("purchase").alias("purchases"), amount("deposit").alias("deposits"),
+        (F.col("event_type") == "bonus").cast("int").alias("bonuses"))
+    now = (session_rows(sessions, dedupe=False).crossJoin(F.broadcast(span)).filter(F.unix_date("day") > F.col("last") - active_days)
+           .select("user_id", (F.col("last") + 1).alias("at"), F.lit(1).alias("now")))
     names = ["sessions", "purchases", "deposits", "bonuses"]
-    return (played.unionByName(money, allowMissingColumns=True).groupBy("user_id", F.unix_date("day").alias("at"))
-            .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]))
+    rows = played.unionByName(money, allowMissingColumns=True).unionByName(now, allowMissingColumns=True)
+    return (dealt_out(rows, sessions.count() + events.count(), "user_id", "at").groupBy("user_id", "at")
+            .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names], F.max("now").isNotNull().alias("now")))
 
 
 def _moments(players: DataFrame, sessions: DataFrame, events: DataFrame, history: int, active_days: int) -> DataFrame:
@@ -41,17 +48,22 @@ def _moments(players: DataFrame, sessions: DataFrame, events: DataFrame, history
     ``history`` days, on a weekday that differs from player to player, and not
     within a week of a bonus.
     """
-    days = _days(sessions, events)
     span = session_rows(sessions, dedupe=False).agg(F.unix_date(F.min("day")).alias("first"), F.unix_date(F.max("day")).alias("last"))
+    days = dealt_out(_days(sessions, events, span, active_days), sessions.count() + events.count(), "user_id").crossJoin(F.broadcast(span))
+    in_order = Window.partitionBy("user_id").orderBy("at")
     weekday = F.pmod(F.xxhash64("user_id"), F.lit(WEEK)).cast("int")
-    next_one = F.col("at") + 1 + F.pmod(weekday - F.col("at"), F.lit(WEEK))
-    weekly = days.select("user_id", F.explode(F.sequence(next_one, next_one + (history - WEEK), F.lit(WEEK))).alias("at"))
-    now = days.filter("sessions > 0").crossJoin(F.broadcast(span)).filter(F.col("at") > F.col("last") - active_days).select(
-        "user_id", (F.col("last") + 1).alias("at"))
-    chosen = weekly.withColumn("weekly", F.lit(True)).unionByName(now.withColumn("now", F.lit(True)), allowMissingColumns=True)
-    rows = days.unionByName(chosen, allowMissingColumns=True).groupBy("user_id", "at").agg(
-        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("sessions", "purchases", "deposits", "bonuses")],
-        F.coalesce(F.bool_or("weekly"), F.lit(False)).alias("weekly"), F.coalesce(F.bool_or("now"), F.lit(False)).alias("now"))
+    # The weekly days up to ``history`` days after a row. Those from the player's next row on are left to that row, so each comes once.
+    next_one = lambda at: at + 1 + F.pmod(weekday - at, F.lit(WEEK))
+    until = lambda at: next_one(at) + (history - WEEK)
+    days = days.withColumn("earlier", F.lag("at").over(in_order)).withColumn("later", F.lead("at").over(in_order))
+    weekly = (F.col("at") == next_one(F.col("at") - 1)) & (F.col("at") <= until(F.col("earlier")))
+    between = F.filter(F.sequence(next_one(F.col("at")), until(F.col("at")), F.lit(WEEK)),
+                       lambda day: (day < F.coalesce("later", day + 1)) & (day + WEEK <= F.col("last")))
+    names = ["sessions", "purchases", "deposits", "bonuses"]
+    row = F.struct("at", *names, F.coalesce(weekly, F.lit(False)).alias("weekly"), "now")
+    quiet = F.transform(between, lambda day: F.struct(
+        day.alias("at"), *[F.lit(0).cast(days.schema[name].dataType).alias(name) for name in names], F.lit(True).alias("weekly"), F.lit(False).alias("now")))
+    rows = days.select("user_id", F.inline(F.concat(F.array(row), quiet)))
 
     by_day = Window.partitionBy("user_id").orderBy("at")
     within = lambda name, low, high: F.coalesce(F.sum(name).over(by_day.rangeBetween(low, high)), F.lit(0))

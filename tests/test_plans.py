@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from playerlens.operators import cleaning, ranking, segmentation
+from playerlens.operators import cleaning, ranking, segmentation, targeting
 from playerlens.plans import jobs
 from playerlens.sources.tables import Tables
 from tests.conftest import data_dir
@@ -66,7 +66,8 @@ def test_scan_is_pruned_and_filtered(spark):
 @pytest.mark.parametrize("key,job", [
     ("session_id", lambda t: cleaning.classify_play_sessions(t.play_sessions, t.players)),
     ("user_id", lambda t: segmentation.segment_cube(t.players, t.play_sessions)),
-], ids=["clean_play_sessions", "segment_cube"])
+    ("user_id", lambda t: targeting._moments(t.players, t.play_sessions, t.wallet_events, 28, 14)),
+], ids=["clean_play_sessions", "segment_cube", "bonus_targeting"])
 def test_larger_tables_are_dealt_out_to_more_tasks(spark, monkeypatch, key, job):
     monkeypatch.setattr(ranking, "ROWS_PER_PARTITION", 40)
     tables = Tables(spark, data_dir("sf0.001"))
